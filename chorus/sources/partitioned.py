@@ -19,10 +19,13 @@ def write_log_by_day(log: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces only the day partitions present in ``log``,
     so rerunning a load for the same days does not duplicate rows and other days
-    are left alone.
+    are left alone.  The rebalance hint lets adaptive execution gather each day into
+    few tasks (few files per day) while splitting a day that holds a large share
+    of the rows across several tasks.
     """
     (
         with_day(log)
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
