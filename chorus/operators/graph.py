@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from chorus.session import shared_dir
 
-CHECKPOINT_EVERY = 5
+# Iterations between checkpoints; analysis time grows with lineage depth, so keep it short.
+CHECKPOINT_EVERY = 2
 
 
 def _checkpointed(df: DataFrame, step: int) -> DataFrame:
@@ -168,6 +169,7 @@ def label_propagation(log: DataFrame, iterations: int = 5) -> DataFrame:
     both = e.select("src", "dst", "weight").union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     edges = both.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).persist()
     labels = vertices(log).select("id", F.col("id").alias("label"))
+    cached = None
     for step in range(1, iterations + 1):
         votes = (
             edges.join(labels.select(F.col("id").alias("src"), "label"), "src")
@@ -175,10 +177,16 @@ def label_propagation(log: DataFrame, iterations: int = 5) -> DataFrame:
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min(F.struct((-F.col("w")).alias("nw"), F.col("label").alias("label"))).alias("best"))
         )
-        labels = _checkpointed(
-            labels.join(votes, "id", "left").select("id", F.coalesce("best.label", "label").alias("label")), step
-        )
+        updated = labels.join(votes, "id", "left").select("id", F.coalesce("best.label", "label").alias("label")).persist()
+        updated.count()
+        if cached is not None:
+            cached.unpersist()
+        cached = updated
+        labels = _checkpointed(updated, step)
+    labels = labels.checkpoint(eager=True)
     edges.unpersist()
+    if cached is not None:
+        cached.unpersist()
     return labels.select(F.col("id").alias("username"), F.col("label").alias("community"))
 
 

@@ -77,9 +77,11 @@ def predict_member_group(log: DataFrame, directory: DataFrame, holdout: float =
         "split",
         F.when(F.col("label").isNull(), "unlabeled").when(_holdout(F.col("username"), holdout, seed), "test").otherwise("train"),
     )
+    data = data.persist()
     train = data.where(F.col("split") == "train")
     model = LogisticRegression(maxIter=60, regParam=0.001, family="multinomial").fit(train)
-    scored = model.transform(data)
+    scored = model.transform(data).checkpoint(eager=True)
+    data.unpersist()
     probs = vector_to_array("probability")
     out = scored.select(
         "username", "group", "split", F.col("prediction").cast("int").alias("idx"), F.array_max(probs).alias("probability")
@@ -186,10 +188,14 @@ def sender_activity_clusters(log: DataFrame, directory: DataFrame, k: int = 4, s
     )
     assembled = VectorAssembler(inputCols=["l_messages", "l_active_days", "l_partners", "l_avg_chars"], outputCol="raw").transform(scaled)
     standard = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
+    standard = standard.persist()
     model = KMeans(k=k, seed=seed, maxIter=40).fit(standard)
     order = sorted(range(len(model.clusterCenters())), key=lambda c: model.clusterCenters()[c][0])
     spark = log.sparkSession
     names = SEGMENT_NAMES if k <= len(SEGMENT_NAMES) else [f"segment_{i}" for i in range(k)]
     mapping = spark.createDataFrame([(c, i, names[i]) for i, c in enumerate(order)], "prediction int, segment int, segment_name string")
-    out = model.transform(standard).join(F.broadcast(mapping), "prediction")
+    out = model.transform(standard).join(F.broadcast(mapping), "prediction").select(
+        "username", "segment", "segment_name", "messages", "active_days", "partners", "avg_chars", "member"
+    ).checkpoint(eager=True)
+    standard.unpersist()
     return out.select("username", "segment", "segment_name", "messages", "active_days", "partners", "avg_chars", "member")
