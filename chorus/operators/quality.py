@@ -82,7 +82,7 @@ def duplicate_id_report(log: DataFrame) -> DataFrame:
     )
 
 
-def late_row_report(log: DataFrame, blocks: int = 4096) -> DataFrame:
+def late_row_report(log: DataFrame, blocks: int = 65536) -> DataFrame:
     """Rows dated before the latest date seen at a smaller id, counted by days late.
 
     The running maximum over id order is computed as a two-level prefix scan: ids are
