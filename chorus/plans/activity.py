@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chorus.operators import activity
 from chorus.sources.tables import group_directory, message_log
 
-# Reference SQL of the group report: exact integer half-up rounding of the mean.
+# SQL stating the group report, for tests: exact integer half-up rounding of the mean.
 MESSAGES_PER_USER_SQL = """
 WITH sent AS (SELECT sender, count(*) AS n FROM message_log GROUP BY sender)
 SELECT d."group",

@@ -8,7 +8,7 @@ from chorus.operators import activity
 from chorus.operators import reports as ops
 from chorus.sources.tables import group_directory, message_log
 
-# Reference SQL below uses these shared pieces: per-sender counts, valid calendar
+# The SQL below states each report for tests; it uses these shared pieces: per-sender counts, valid calendar
 # days of the log, distinct memberships and the exact half-up two-decimal mean.
 _SENT = "sent AS (SELECT sender, count(*) AS n FROM message_log GROUP BY sender)"
 _DAYS = (
