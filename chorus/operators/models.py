@@ -63,8 +63,9 @@ def group_interaction_features(log: DataFrame, directory: DataFrame):
 def predict_member_group(log: DataFrame, directory: DataFrame, holdout: float = 0.2, seed: int = 17) -> DataFrame:
     """Predict each user's group from the groups of the people they exchange messages with.
 
-    Trains multinomial logistic regression on users with exactly one declared group,
-    holding out a seeded share of them.  Output per user with traffic: declared
+    Trains regularized multinomial logistic regression on users with exactly one
+    declared group, holding out a seeded share of them; when correspondents' groups
+    carry no signal the regularization pulls predictions towards the group priors.  Output per user with traffic: declared
     group (null unless exactly one), predicted group, its probability and the split
     (train, test or unlabeled).
     """
@@ -79,7 +80,7 @@ def predict_member_group(log: DataFrame, directory: DataFrame, holdout: float =
     )
     data = data.persist()
     train = data.where(F.col("split") == "train")
-    model = LogisticRegression(maxIter=60, regParam=0.001, family="multinomial").fit(train)
+    model = LogisticRegression(maxIter=40, regParam=0.01, family="multinomial").fit(train)
     scored = model.transform(data).checkpoint(eager=True)
     data.unpersist()
     probs = vector_to_array("probability")
