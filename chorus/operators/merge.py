@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chorus.operators.quality import dedupe_log_by_id
 from chorus.schemas import LOG_COLUMNS
+from chorus.session import new_path
+
+# Ids per partition of a keyed log table: ids rise with arrival, so new rows land in
+# the newest blocks and a merge of recent rows rewrites only those.
+ID_BLOCK_WIDTH = 10_000_000
 
 
 def merge_by_id(target: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -19,3 +25,42 @@ def merge_by_id(target: DataFrame, incoming: DataFrame) -> DataFrame:
     winners = dedupe_log_by_id(incoming.select(*LOG_COLUMNS)).select(*LOG_COLUMNS)
     kept = target.select(*LOG_COLUMNS).join(winners.select("id"), "id", "left_anti").select(*LOG_COLUMNS)
     return kept.unionByName(winners)
+
+
+def id_block(width: int = ID_BLOCK_WIDTH):
+    return F.floor(F.col("id") / F.lit(width)).cast("long")
+
+
+def write_keyed_table(rows: DataFrame, path: str, width: int = ID_BLOCK_WIDTH) -> None:
+    """Create a keyed log table partitioned by id block."""
+    rows.select(*LOG_COLUMNS, id_block(width).alias("id_block")).write.mode("errorifexists").partitionBy(
+        "id_block"
+    ).parquet(path)
+
+
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*LOG_COLUMNS)
+
+
+def merge_into_keyed_table(spark: SparkSession, path: str, incoming: DataFrame, width: int = ID_BLOCK_WIDTH) -> None:
+    """Upsert ``incoming`` into the table in place, rewriting only the id blocks it touches.
+
+    The merged rows of the touched blocks are staged in the shared folder first (a
+    job may not overwrite the files it reads), then swapped in with dynamic
+    partition overwrite.  A rerun after a failure recomputes the same blocks from the
+    table as it then stands and gives the same result.
+    """
+    winners = dedupe_log_by_id(incoming.select(*LOG_COLUMNS)).select(*LOG_COLUMNS, id_block(width).alias("id_block"))
+    table = spark.read.parquet(path)
+    touched = winners.select("id_block").distinct()
+    current = table.join(touched, "id_block", "left_semi")
+    kept = current.join(winners.select("id"), "id", "left_anti").select(*LOG_COLUMNS, "id_block")
+    staging = new_path(spark, "merge_staging")
+    kept.unionByName(winners).write.parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("id_block")
+        .parquet(path)
+    )

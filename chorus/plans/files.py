@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.operators import activity
-from chorus.operators.merge import merge_by_id
+from chorus.operators.merge import merge_into_keyed_table, read_keyed_table, write_keyed_table
 from chorus.session import new_path
 from chorus.sources import csv_files, import_lines as lines, partitioned, versioned
 from chorus.sources.tables import group_directory, import_lines, message_log
@@ -59,25 +59,15 @@ def write_log_by_date(spark: SparkSession, folder: str, out: str | None = None)
 def merge_log_into_table(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Upsert the message log by id into a table that starts as the parsed export rows.
 
-    The table is kept as numbered versions; the merge writes the next version from the
-    current one, and merging the same input again gives an identical version.
+    The table is partitioned by id block and updated in place: only the blocks holding
+    incoming ids are rewritten, and merging the same input again changes nothing.
     """
     table = table or new_path(spark, "log_table")
-    if versioned.current_version(spark, table) is None:
+    if not versioned.path_exists(spark, table):
         start = lines.ok_rows(lines.parse_import_lines(import_lines(spark, folder)))
-        start = start.withColumn("date", F.date_format("date", "yyyy-MM-dd"))
-        versioned.write_version(start, table, 0)
-    return merge_into_table(spark, table, message_log(spark, folder))
-
-
-def merge_into_table(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
-    """Merge ``incoming`` into the current version of ``table`` and return the new version."""
-    current = versioned.current_version(spark, table)
-    target = spark.read.parquet(versioned.version_path(table, current))
-    merged = merge_by_id(target, incoming)
-    path = versioned.write_version(merged, table, current + 1)
-    return spark.read.parquet(path)
-
+        write_keyed_table(start.withColumn("date", F.date_format("date", "yyyy-MM-dd")), table)
+    merge_into_keyed_table(spark, table, message_log(spark, folder))
+    return read_keyed_table(spark, table)
 
 _VALID = "regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({0}, '%Y-%m-%d') IS NOT NULL"
 

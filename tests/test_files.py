@@ -123,3 +123,21 @@ def test_reconcile_counts_repeats_and_rejects_schema_change(spark):
     assert reconcile(received, received).count() == 0
     with pytest.raises(ValueError):
         reconcile(expected.withColumnRenamed("group", "group_id"), received)
+
+
+def test_keyed_merge_rewrites_only_touched_blocks_and_is_idempotent(spark, tmp_path):
+    import os
+
+    from chorus.operators.merge import merge_into_keyed_table, read_keyed_table, write_keyed_table
+
+    schema = "id long, sender string, receiver string, date string, message string"
+    start = spark.createDataFrame([(5, "t", "t", "d", "old"), (5, "t", "t", "d", "old"), (25, "u", "u", "d", "far")], schema)
+    path = str(tmp_path / "keyed")
+    write_keyed_table(start, path, width=10)
+    far_before = sorted(os.listdir(tmp_path / "keyed" / "id_block=2"))
+    incoming = spark.createDataFrame([(5, "b", "x", "d2", "new"), (5, "a", "x", "d2", "newer"), (7, None, None, None, None)], schema)
+    for _ in range(2):
+        merge_into_keyed_table(spark, path, incoming, width=10)
+        got = sorted(map(tuple, read_keyed_table(spark, path).collect()), key=repr)
+        assert got == sorted([(5, "a", "x", "d2", "newer"), (7, None, None, None, None), (25, "u", "u", "d", "far")], key=repr)
+    assert sorted(os.listdir(tmp_path / "keyed" / "id_block=2")) == far_before
