@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chorus.functions import calendar_date, ratio_half_up, week_start
 from chorus.operators.activity import count_by_sender, group_order, member_message_counts, sort_by_group
-from chorus.operators.joins import broadcast_if_small
+from chorus.operators.joins import BROADCAST_MAX_ROWS
 
 
 def memberships(directory: DataFrame) -> DataFrame:
@@ -306,12 +306,15 @@ def _group_sizes(directory: DataFrame) -> DataFrame:
     return directory.groupBy("group").agg(F.count(F.lit(1)).alias("member_rows"))
 
 
-def messages_per_user_by_period(log: DataFrame, directory: DataFrame, period, name: str) -> DataFrame:
+def messages_per_user_by_period(log: DataFrame, directory: DataFrame, period, name: str,
+                                max_groups: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """The group report for every pair of a directory group and a period of the log.
 
     ``period`` maps a log row to its period (null rows are left out).  The output is
-    by definition the full group-by-period grid; the period list is the broadcast side,
-    one row per distinct period.
+    by definition the full group-by-period grid.  The group list (one row per
+    directory label, at most ``max_groups``, checked) enters as a scalar-subquery
+    array, and each distinct period row expands into one row per group, so the
+    periods stay distributed and no join builds the grid.
     """
     rows = log.select("sender", period.alias(name)).where(F.col(name).isNotNull())
     per_sender = rows.groupBy("sender", name).agg(F.count(F.lit(1)).alias("n"))
@@ -321,8 +324,13 @@ def messages_per_user_by_period(log: DataFrame, directory: DataFrame, period, na
         .groupBy("group", name)
         .agg(F.sum("n").alias("messages"))
     )
-    periods = broadcast_if_small(rows.select(name).distinct())
-    grid = _group_sizes(directory).crossJoin(periods)
+    sizes = _group_sizes(directory)
+    if sizes.limit(max_groups + 1).count() > max_groups:
+        raise ValueError(f"more than {max_groups} groups")
+    group_list = sizes.select(F.collect_list(F.struct("group", "member_rows"))).scalar()
+    grid = rows.select(name).distinct().select(name, F.explode(group_list).alias("g")).select(
+        F.col("g.group").alias("group"), name, F.col("g.member_rows").alias("member_rows")
+    )
     joined = grid.join(
         sums.select(F.col("group").alias("s_group"), F.col(name).alias("s_period"), "messages"),
         F.col("group").eqNullSafe(F.col("s_group")) & (F.col(name) == F.col("s_period")),
