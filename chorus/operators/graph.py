@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chorus.session import shared_dir
+from chorus.session import cut_lineage
 
 # Iterations between checkpoints; analysis time grows with lineage depth, so keep it short.
 CHECKPOINT_EVERY = 2
@@ -20,8 +20,7 @@ CHECKPOINT_EVERY = 2
 
 def _checkpointed(df: DataFrame, step: int) -> DataFrame:
     if step % CHECKPOINT_EVERY == 0:
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return cut_lineage(df)
     return df
 
 
@@ -74,7 +73,7 @@ def connected_components(log: DataFrame) -> DataFrame:
         labels = _checkpointed(updated.drop("changed"), step)
         if changed == 0:
             break
-    labels = labels.checkpoint(eager=True)
+    labels = cut_lineage(labels)
     edges.unpersist()
     cached.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
@@ -126,7 +125,7 @@ def pagerank(log: DataFrame, damping: float = 0.85, tol: float | None = None, ma
         dangling = stats["d"] or 0.0
         if stats["delta"] < tol or (max_iter is not None and step >= max_iter):
             break
-    result = ranks.select(F.col("id").alias("username"), "rank").checkpoint(eager=True)
+    result = cut_lineage(ranks.select(F.col("id").alias("username"), "rank"))
     for df in (cached, links, verts):
         if df is not None:
             df.unpersist()
@@ -151,7 +150,7 @@ def reachability(log: DataFrame, source: str) -> DataFrame:
         cached.append(new)
         visited = _checkpointed(visited.unionByName(new.select("username", F.lit(hops).alias("hops"))), hops)
         frontier = new.select(F.col("username").alias("src"))
-    visited = visited.checkpoint(eager=True)
+    visited = cut_lineage(visited)
     for df in [edges, *cached]:
         df.unpersist()
     return visited
@@ -183,7 +182,7 @@ def label_propagation(log: DataFrame, iterations: int = 5) -> DataFrame:
             cached.unpersist()
         cached = updated
         labels = _checkpointed(updated, step)
-    labels = labels.checkpoint(eager=True)
+    labels = cut_lineage(labels)
     edges.unpersist()
     if cached is not None:
         cached.unpersist()

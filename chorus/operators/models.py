@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chorus.functions import calendar_date
 from chorus.operators.graph import weighted_edges
 from chorus.operators.reports import memberships
+from chorus.session import cut_lineage
 
 # Largest number of groups the one-column-per-group feature vector may have.
 MAX_GROUPS = 10_000
@@ -81,7 +82,7 @@ def predict_member_group(log: DataFrame, directory: DataFrame, holdout: float =
     data = data.persist()
     train = data.where(F.col("split") == "train")
     model = LogisticRegression(maxIter=40, regParam=0.01, family="multinomial").fit(train)
-    scored = model.transform(data).checkpoint(eager=True)
+    scored = cut_lineage(model.transform(data))
     data.unpersist()
     probs = vector_to_array("probability")
     out = scored.select(
@@ -195,8 +196,8 @@ def sender_activity_clusters(log: DataFrame, directory: DataFrame, k: int = 4, s
     spark = log.sparkSession
     names = SEGMENT_NAMES if k <= len(SEGMENT_NAMES) else [f"segment_{i}" for i in range(k)]
     mapping = spark.createDataFrame([(c, i, names[i]) for i, c in enumerate(order)], "prediction int, segment int, segment_name string")
-    out = model.transform(standard).join(F.broadcast(mapping), "prediction").select(
+    out = cut_lineage(model.transform(standard).join(F.broadcast(mapping), "prediction").select(
         "username", "segment", "segment_name", "messages", "active_days", "partners", "avg_chars", "member"
-    ).checkpoint(eager=True)
+    ))
     standard.unpersist()
     return out.select("username", "segment", "segment_name", "messages", "active_days", "partners", "avg_chars", "member")

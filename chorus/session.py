@@ -68,3 +68,13 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and return a frame reading it back.
+
+    Used by iterative and multi-stage jobs so that a lost executor recomputes from the
+    checkpoint rather than from the start of a long lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
