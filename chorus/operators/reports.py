@@ -374,3 +374,76 @@ def normalized_messages_per_user(log: DataFrame, directory: DataFrame) -> DataFr
         ratio_half_up(F.sum(F.coalesce("n", F.lit(0))), F.count(F.lit(1))).alias("messages_per_user")
     )
     return agg.orderBy(group_order())
+
+
+def sender_streaks(log: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each sending member's longest run of consecutive valid days with a message.
+
+    Gaps and islands: over a member's distinct active days in order, day minus its
+    rank is constant along a run.  A window holds one member's distinct days, at most
+    one row per calendar day, however many messages the member wrote.  The earliest
+    of equally long runs is reported.
+    """
+    days = (
+        log.select("sender", calendar_date("date").alias("day"))
+        .where(F.col("day").isNotNull() & F.col("sender").isNotNull())
+        .distinct()
+    )
+    usernames = directory.select(F.col("username").alias("sender")).where(F.col("sender").isNotNull()).distinct()
+    days = days.join(usernames, "sender", "left_semi")
+    ranked = days.withColumn("k", F.row_number().over(Window.partitionBy("sender").orderBy("day")))
+    runs = ranked.groupBy("sender", F.date_sub("day", F.col("k")).alias("island")).agg(
+        F.count(F.lit(1)).alias("length"), F.min("day").alias("start")
+    )
+    best = runs.groupBy("sender").agg(
+        F.min(F.struct((-F.col("length")).alias("neg"), F.col("start").alias("start"))).alias("best"),
+        F.sum("length").alias("active_days"),
+    )
+    return best.select(
+        F.col("sender").alias("username"),
+        (-F.col("best.neg")).cast("int").alias("longest_streak"),
+        F.col("best.start").alias("streak_start"),
+        F.col("active_days").cast("long"),
+    )
+
+
+def group_churn_by_month(log: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per group and calendar month of the log: members active, retained, lost and gained.
+
+    A member is active in a month when they sent on a valid day of it.  Against the
+    previous calendar month: retained were active in both, lost only in the previous,
+    gained only in this one.  Months are those holding valid log rows; the first of
+    them has no previous month and counts everyone active as gained.
+    """
+    month = F.trunc(calendar_date("date"), "month")
+    active_senders = log.select("sender", month.alias("month")).where(
+        F.col("month").isNotNull() & F.col("sender").isNotNull()
+    ).distinct()
+    months = log.select(month.alias("month")).where(F.col("month").isNotNull()).distinct()
+    active = memberships(directory).join(active_senders, F.col("username") == F.col("sender")).select(
+        "group", "username", "month"
+    )
+    previous = active.select(
+        F.col("group").alias("p_group"), F.col("username").alias("p_user"), F.add_months("month", 1).alias("p_month")
+    )
+    both = active.join(
+        previous,
+        F.col("group").eqNullSafe(F.col("p_group")) & (F.col("username") == F.col("p_user"))
+        & (F.col("month") == F.col("p_month")),
+        "full",
+    ).select(
+        F.coalesce("month", "p_month").alias("month"),
+        F.when(F.col("username").isNotNull(), F.col("group")).otherwise(F.col("p_group")).alias("group"),
+        F.col("username").isNotNull().alias("now"),
+        F.col("p_user").isNotNull().alias("before"),
+    )
+    counted = both.join(months, "month", "left_semi").groupBy("group", "month").agg(
+        F.count(F.when(F.col("now"), True)).alias("active_members"),
+        F.count(F.when(F.col("now") & F.col("before"), True)).alias("retained"),
+        F.count(F.when(~F.col("now") & F.col("before"), True)).alias("lost"),
+        F.count(F.when(F.col("now") & ~F.col("before"), True)).alias("gained"),
+    )
+    return counted.select(
+        "group", F.date_format("month", "yyyy-MM").alias("month"),
+        *[F.col(c).cast("long") for c in ("active_members", "retained", "lost", "gained")],
+    )

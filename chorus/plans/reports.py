@@ -292,3 +292,43 @@ def report_change_since_cutoff(spark: SparkSession, folder: str, cutoff: str = "
 def normalized_messages_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """The group report with trimmed, lower-cased names and each membership once."""
     return ops.normalized_messages_per_user(*_tables(spark, folder))
+
+
+SENDER_STREAKS_SQL = f"""
+WITH {_DAYS},
+d AS (SELECT DISTINCT sender, d AS day FROM days WHERE d IS NOT NULL AND sender IS NOT NULL
+      AND sender IN (SELECT username FROM group_directory WHERE username IS NOT NULL)),
+r AS (SELECT sender, day, day - CAST(row_number() OVER (PARTITION BY sender ORDER BY day) AS INTEGER) AS island FROM d),
+runs AS (SELECT sender, island, count(*) AS length, min(day) AS start FROM r GROUP BY ALL),
+best AS (SELECT sender, length, start, row_number() OVER (PARTITION BY sender ORDER BY length DESC, start) AS k,
+                sum(length) OVER (PARTITION BY sender) AS active_days FROM runs)
+SELECT sender AS username, length::INT AS longest_streak, start AS streak_start, active_days::BIGINT AS active_days
+FROM best WHERE k = 1
+"""
+
+GROUP_CHURN_BY_MONTH_SQL = f"""
+WITH {_DAYS}, {_MEMBERS},
+months AS (SELECT DISTINCT date_trunc('month', d)::DATE AS month FROM days WHERE d IS NOT NULL),
+a AS (SELECT DISTINCT m."group", m.username, date_trunc('month', days.d)::DATE AS month
+      FROM days JOIN members m ON days.sender = m.username WHERE days.d IS NOT NULL),
+p AS (SELECT "group", username, (month + INTERVAL 1 MONTH)::DATE AS month FROM a),
+j AS (SELECT coalesce(a.month, p.month) AS month, CASE WHEN a.username IS NOT NULL THEN a."group" ELSE p."group" END AS "group",
+             a.username IS NOT NULL AS now, p.username IS NOT NULL AS before
+      FROM a FULL JOIN p ON a."group" IS NOT DISTINCT FROM p."group" AND a.username = p.username AND a.month = p.month)
+SELECT "group", strftime(month, '%Y-%m') AS month,
+       count(*) FILTER (WHERE now)::BIGINT AS active_members,
+       count(*) FILTER (WHERE now AND before)::BIGINT AS retained,
+       count(*) FILTER (WHERE NOT now AND before)::BIGINT AS lost,
+       count(*) FILTER (WHERE now AND NOT before)::BIGINT AS gained
+FROM j WHERE month IN (SELECT month FROM months) GROUP BY ALL
+"""
+
+
+def sender_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sending member's longest run of consecutive active days."""
+    return ops.sender_streaks(*_tables(spark, folder))
+
+
+def group_churn_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per group and month: members active, retained, lost and gained against the previous month."""
+    return ops.group_churn_by_month(*_tables(spark, folder))

@@ -11,6 +11,7 @@ NAMES = [
     "sender_receiver_pairs", "member_activity_percentiles", "message_length_by_group", "member_activity_span",
     "weekly_active_members", "new_senders_by_date", "group_activity_rank", "messages_per_user_by_date",
     "messages_per_user_by_month", "report_change_since_cutoff", "normalized_messages_per_user",
+    "sender_streaks", "group_churn_by_month",
 ]
 
 
@@ -19,3 +20,21 @@ def test_report_matches_oracle_on_odd_rows(spark, odd, name):
     sql = getattr(plans, name.upper() + "_SQL")
     assert_rows_equal(getattr(plans, name)(spark, odd), sql, odd, ordered=name in ORDERED,
                       float_tol=1e-9 if name in FLOATS else 0.0)
+
+
+def test_streaks_and_churn_on_made_up_rows(spark):
+    from chorus.operators import reports
+
+    log = spark.createDataFrame(
+        [(1, "a", "x", "2021-01-30", "m"), (2, "a", "x", "2021-01-31", "m"), (3, "a", "x", "2021-02-01", "m"),
+         (4, "a", "x", "2021-02-03", "m"), (5, "a", "x", "2021-02-04", "m"), (6, "b", "x", "2021-01-05", "m"),
+         (7, "a", "x", "2021-02-01", "m"), (8, "b", "x", "bad", "m"), (9, "c", "x", "2021-03-09", "m")],
+        "id long, sender string, receiver string, date string, message string")
+    directory = spark.createDataFrame([("g", "a"), ("g", "b"), (None, "c"), ("g", "a")], "group string, username string")
+    streaks = {r["username"]: (r["longest_streak"], str(r["streak_start"]), r["active_days"])
+               for r in reports.sender_streaks(log, directory).collect()}
+    assert streaks == {"a": (3, "2021-01-30", 5), "b": (1, "2021-01-05", 1), "c": (1, "2021-03-09", 1)}
+    churn = {(r["group"], r["month"]): (r["active_members"], r["retained"], r["lost"], r["gained"])
+             for r in reports.group_churn_by_month(log, directory).collect()}
+    assert churn == {("g", "2021-01"): (2, 0, 0, 2), ("g", "2021-02"): (1, 1, 1, 0), ("g", "2021-03"): (0, 0, 1, 0),
+                     (None, "2021-03"): (1, 0, 0, 1)}
