@@ -447,3 +447,61 @@ def group_churn_by_month(log: DataFrame, directory: DataFrame) -> DataFrame:
         "group", F.date_format("month", "yyyy-MM").alias("month"),
         *[F.col(c).cast("long") for c in ("active_members", "retained", "lost", "gained")],
     )
+
+
+def reply_pairs_by_day(log: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per sender group and valid day: messages, and those answered by their receiver that day or the next.
+
+    A message a->b on day d is answered when some message b->a is dated d or d+1.
+    Messages are first reduced to (sender, receiver, day) counts; each reply pair-day
+    is offered for its own day and the day before, so the match is an equi-join.
+    A message counts once in every group of its sender.
+    """
+    sent = (
+        log.select("sender", "receiver", calendar_date("date").alias("day"))
+        .where(F.col("sender").isNotNull() & F.col("receiver").isNotNull() & F.col("day").isNotNull())
+        .groupBy("sender", "receiver", "day").agg(F.count(F.lit(1)).alias("n"))
+    )
+    replies = sent.select(
+        F.col("receiver").alias("r_sender"), F.col("sender").alias("r_receiver"),
+        F.explode(F.array(F.col("day"), F.date_sub("day", 1))).alias("r_day"),
+    ).distinct()
+    tagged = sent.join(
+        replies,
+        (F.col("sender") == F.col("r_sender")) & (F.col("receiver") == F.col("r_receiver")) & (F.col("day") == F.col("r_day")),
+        "left",
+    ).select("sender", "day", "n", F.col("r_day").isNotNull().alias("answered"))
+    per_sender = tagged.groupBy("sender", "day").agg(
+        F.sum("n").alias("messages"), F.sum(F.when(F.col("answered"), F.col("n")).otherwise(0)).alias("answered")
+    )
+    joined = memberships(directory).join(per_sender, F.col("username") == F.col("sender"))
+    return joined.groupBy("group", F.col("day").alias("date")).agg(
+        F.sum("messages").cast("long").alias("messages"), F.sum("answered").cast("long").alias("answered")
+    )
+
+
+def cross_group_bridges(log: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per user with correspondents: how many distinct correspondents, and how many groups they span.
+
+    Correspondents are users exchanged messages with in either direction (oneself
+    excluded); a correspondent counts toward every group they belong to.
+    """
+    pairs = (
+        log.select("sender", "receiver")
+        .where(F.col("sender").isNotNull() & F.col("receiver").isNotNull() & (F.col("sender") != F.col("receiver")))
+        .distinct()
+    )
+    both = pairs.select(F.col("sender").alias("u"), F.col("receiver").alias("v")).union(
+        pairs.select(F.col("receiver").alias("u"), F.col("sender").alias("v"))
+    ).distinct()
+    partners = both.groupBy("u").agg(F.count(F.lit(1)).alias("correspondents"))
+    member_groups = directory.select(F.col("username").alias("v"), "group").where(
+        F.col("v").isNotNull() & F.col("group").isNotNull()
+    ).distinct()
+    reached = both.join(member_groups, "v").select("u", "group").distinct().groupBy("u").agg(
+        F.count(F.lit(1)).alias("groups_reached")
+    )
+    return partners.join(reached, "u", "left").select(
+        F.col("u").alias("username"), F.col("correspondents").cast("long"),
+        F.coalesce("groups_reached", F.lit(0)).cast("long").alias("groups_reached"),
+    )

@@ -332,3 +332,33 @@ def sender_streaks(spark: SparkSession, folder: str) -> DataFrame:
 def group_churn_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per group and month: members active, retained, lost and gained against the previous month."""
     return ops.group_churn_by_month(*_tables(spark, folder))
+
+
+REPLY_PAIRS_BY_DAY_SQL = f"""
+WITH {_DAYS}, {_MEMBERS},
+v AS (SELECT sender, receiver, d FROM days WHERE sender IS NOT NULL AND receiver IS NOT NULL AND d IS NOT NULL),
+t AS (SELECT v.sender, v.d, EXISTS (SELECT 1 FROM v r WHERE r.sender = v.receiver AND r.receiver = v.sender
+                                     AND (r.d = v.d OR r.d = v.d + 1)) AS answered FROM v)
+SELECT m."group", t.d AS date, count(*)::BIGINT AS messages, count(*) FILTER (WHERE answered)::BIGINT AS answered
+FROM t JOIN members m ON m.username = t.sender GROUP BY ALL
+"""
+
+CROSS_GROUP_BRIDGES_SQL = """
+WITH p AS (SELECT DISTINCT sender AS u, receiver AS v FROM message_log
+           WHERE sender IS NOT NULL AND receiver IS NOT NULL AND sender <> receiver
+           UNION SELECT DISTINCT receiver, sender FROM message_log
+           WHERE sender IS NOT NULL AND receiver IS NOT NULL AND sender <> receiver),
+g AS (SELECT DISTINCT username AS v, "group" FROM group_directory WHERE username IS NOT NULL AND "group" IS NOT NULL)
+SELECT u AS username, count(DISTINCT p.v)::BIGINT AS correspondents, count(DISTINCT g."group")::BIGINT AS groups_reached
+FROM p LEFT JOIN g ON g.v = p.v GROUP BY u
+"""
+
+
+def reply_pairs_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sender group and day: messages and those answered by their receiver that day or the next."""
+    return ops.reply_pairs_by_day(*_tables(spark, folder))
+
+
+def cross_group_bridges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: distinct correspondents and the number of groups they span."""
+    return ops.cross_group_bridges(*_tables(spark, folder))

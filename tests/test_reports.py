@@ -11,7 +11,7 @@ NAMES = [
     "sender_receiver_pairs", "member_activity_percentiles", "message_length_by_group", "member_activity_span",
     "weekly_active_members", "new_senders_by_date", "group_activity_rank", "messages_per_user_by_date",
     "messages_per_user_by_month", "report_change_since_cutoff", "normalized_messages_per_user",
-    "sender_streaks", "group_churn_by_month",
+    "sender_streaks", "group_churn_by_month", "reply_pairs_by_day", "cross_group_bridges",
 ]
 
 
