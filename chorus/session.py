@@ -20,11 +20,21 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024**2, minimum: int = 8) -> int:
+    """A starting shuffle partition count for ``input_bytes`` of scanned data.
+
+    Sized so that each shuffle partition holds about ``partition_bytes`` before
+    adaptive execution coalesces small ones; for 100 TB this gives about 400,000.
+    """
+    return max(minimum, -(-input_bytes // partition_bytes))
+
+
 def build_session(app_name: str = "chorus", master: str | None = None, **conf: str) -> SparkSession:
     """Create (or get) a session with the recommended settings; ``master`` only when given."""
     builder = SparkSession.builder.appName(app_name)
