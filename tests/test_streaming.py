@@ -34,3 +34,53 @@ def test_report_stream_restart_without_new_files_changes_nothing(spark, tmp_path
     for _ in range(2):
         jobs.run_available(jobs.messages_per_user_stream(jobs.read_log_stream(spark, landing), directory, table, ckpt))
     assert [tuple(r) for r in jobs.current_report(spark, table).collect()] == [(None, 2.0), ("g", 1.0)]
+
+
+def _drop_last_commit(ckpt):
+    """Make the last batch look uncommitted, as after a crash between its write and its commit."""
+    import os
+
+    commits = os.path.join(ckpt, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return int(last)
+
+
+def test_replayed_batches_are_counted_once(spark, tmp_path):
+    landing = str(tmp_path / "in")
+    directory = spark.createDataFrame([("g", "a"), ("g", "b"), ("h", "b")], "group string, username string")
+    for part in range(3):
+        rows = [(part * 10 + i, "a" if i % 3 else "b", "x", f"2021-01-0{1 + part}", "m") for i in range(10)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+    report_table, report_ckpt = str(tmp_path / "report"), str(tmp_path / "report_ckpt")
+    counts_table, counts_ckpt = str(tmp_path / "counts"), str(tmp_path / "counts_ckpt")
+    alerts, alerts_ckpt = str(tmp_path / "alerts"), str(tmp_path / "alerts_ckpt")
+    runs = [
+        lambda: jobs.messages_per_user_stream(jobs.read_log_stream(spark, landing), directory, report_table, report_ckpt),
+        lambda: jobs.member_count_upsert(jobs.read_log_stream(spark, landing), counts_table, counts_ckpt),
+        lambda: jobs.unknown_sender_alerts(jobs.read_log_stream(spark, landing), directory, alerts, alerts_ckpt),
+    ]
+    for run in runs:
+        jobs.run_available(run())
+    before = (
+        [tuple(r) for r in jobs.current_report(spark, report_table).collect()],
+        sorted(map(tuple, spark.read.parquet(f"{counts_table}/v=3").collect())),
+        spark.read.parquet(alerts).count(),
+    )
+    assert before[0] == [("g", 15.0), ("h", 12.0)]
+    for ckpt in (report_ckpt, counts_ckpt, alerts_ckpt):
+        assert _drop_last_commit(ckpt) == 2
+    for run in runs:
+        jobs.run_available(run())
+    from chorus.sources import versioned
+
+    after = (
+        [tuple(r) for r in jobs.current_report(spark, report_table).collect()],
+        sorted(map(tuple, versioned.read_current(spark, counts_table).collect())),
+        spark.read.parquet(alerts).count(),
+    )
+    assert after == before
