@@ -47,35 +47,66 @@ def undirected_edges(log: DataFrame) -> DataFrame:
     return both.distinct()
 
 
+def _canonical(pairs: DataFrame) -> DataFrame:
+    """Undirected pairs as (a, b) with a > b, each once."""
+    return pairs.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    ).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node links its larger neighbours to the smallest of itself and all its neighbours."""
+    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return _canonical(both.join(smallest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node links itself and its smaller neighbours to the smallest of those neighbours."""
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    joined = edges.join(smallest, "a")
+    return _canonical(
+        joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(joined.select("a", F.col("m").alias("b")))
+    )
+
+
+def _same(x: DataFrame, y: DataFrame) -> bool:
+    diff = x.withColumn("_x", F.lit(True)).join(y.withColumn("_y", F.lit(True)), ["a", "b"], "full")
+    return diff.where(F.col("_x").isNull() | F.col("_y").isNull()).limit(1).count() == 0
+
+
 def connected_components(log: DataFrame) -> DataFrame:
     """[username, component, size]: component is the smallest username of the component.
 
-    Minimum-label propagation: every vertex repeatedly takes the smallest label among
-    itself and its neighbours until no label changes.
+    Alternates the large-star and small-star edge rewrites (Kiveris et al., 2014) until
+    neither changes the edge set; the graph is then a star around each component's
+    smallest vertex, reached in a logarithmic number of rounds rather than one round per
+    hop of the longest path.  Edges are stored once per pair, and each rewrite is a
+    partial aggregate per vertex and one join.
     """
-    edges = undirected_edges(log).persist()
-    labels = vertices(log).select(F.col("id"), F.col("id").alias("label"))
-    cached = None
-    step = 0
+    pairs = weighted_edges(log).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    edges = _canonical(pairs).persist()
+    step, cached = 0, [edges]
     while True:
         step += 1
-        offers = edges.join(labels, edges["src"] == labels["id"]).groupBy(F.col("dst").alias("id")).agg(
-            F.min("label").alias("offer")
-        )
-        updated = labels.join(offers, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        ).persist()
-        changed = updated.where(F.col("changed")).limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = updated
-        labels = _checkpointed(updated.drop("changed"), step)
-        if changed == 0:
+        large = _large_star(edges).persist()
+        small = _small_star(large).persist()
+        done = _same(large, edges) and _same(small, large)
+        cached += [large, small]
+        edges = _checkpointed(small, 2 * step)
+        if done:
             break
+    both = edges.select(F.col("a").alias("id"), F.col("b").alias("label")).union(
+        edges.select(F.col("b").alias("id"), F.col("b").alias("label"))
+    )
+    labels = vertices(log).join(both.groupBy("id").agg(F.min("label").alias("label")), "id", "left").select(
+        "id", F.coalesce("label", "id").alias("label")
+    )
     labels = cut_lineage(labels)
-    edges.unpersist()
-    cached.unpersist()
+    for df in cached:
+        df.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("username"), F.col("label").alias("component"), F.col("size").cast("long")
