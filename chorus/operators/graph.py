@@ -24,6 +24,16 @@ def _checkpointed(df: DataFrame, step: int) -> DataFrame:
     return df
 
 
+def keyed_by(df: DataFrame, column: str) -> DataFrame:
+    """Hash-partition ``df`` on ``column`` once, for frames that iterations join on that key.
+
+    Cached this way, an edge table keeps its partitioning across rounds, so a
+    sort-merge join with the (vertex-sized) per-round table shuffles only that table.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, column)
+
+
 def weighted_edges(log: DataFrame) -> DataFrame:
     """Directed edges with both ends known: [src, dst, weight = messages]."""
     return (
@@ -123,7 +133,7 @@ def pagerank(log: DataFrame, damping: float = 0.85, tol: float | None = None, ma
     edges = weighted_edges(log).where(F.col("src") != F.col("dst"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
-    links = links.persist()
+    links = keyed_by(links, "src").persist()
     verts = vertices(log).join(out_w.withColumnRenamed("src", "id"), "id", "left").select(
         "id", F.col("out_weight").isNull().alias("dangling")
     ).persist()
@@ -166,7 +176,7 @@ def pagerank(log: DataFrame, damping: float = 0.85, tol: float | None = None, ma
 def reachability(log: DataFrame, source: str) -> DataFrame:
     """[username, hops]: least number of messages hops from ``source`` along sender-to-receiver edges."""
     spark = log.sparkSession
-    edges = weighted_edges(log).select("src", "dst").persist()
+    edges = keyed_by(weighted_edges(log).select("src", "dst"), "src").persist()
     visited = spark.createDataFrame([(source, 0)], "username string, hops int")
     frontier = visited.select(F.col("username").alias("src"))
     cached = []
@@ -197,7 +207,7 @@ def label_propagation(log: DataFrame, iterations: int = 5) -> DataFrame:
     """
     e = weighted_edges(log).where(F.col("src") != F.col("dst"))
     both = e.select("src", "dst", "weight").union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
-    edges = both.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).persist()
+    edges = keyed_by(both.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "src").persist()
     labels = vertices(log).select("id", F.col("id").alias("label"))
     cached = None
     for step in range(1, iterations + 1):
