@@ -19,11 +19,24 @@ def test_csv_report_job_end_to_end_keeps_label_forms(spark, tmp_path):
         files.csv_report_job(spark, [str(logs), str(directory), out])
 
 
-def test_command_line_rejects_missing_arguments():
-    with pytest.raises(SystemExit):
-        jobs.main(["csv-report", "only", "two"])
-    with pytest.raises(SystemExit):
-        jobs.main(["unknown"])
+def test_command_line_rejects_bad_arguments_before_any_work():
+    for argv in (["csv-report", "only", "two"], ["unknown"], ["report", "one"],
+                 ["full-refresh", "t", "w", "--url", "u", "--table", "T", "--splits", "0"],
+                 ["full-refresh", "t", "w", "--url", "u", "--table", "T", "--property", "novalue"],
+                 ["full-refresh", "t", "w", "--table", "T"]):
+        with pytest.raises(SystemExit):
+            jobs.parse(argv)
+    args = jobs.parse(["full-refresh", "t", "w", "--url", "u", "--table", "T", "--property", "user=a=b"])
+    assert args.splits == 8 and args.property == ["user=a=b"]
+
+
+def test_report_command_writes_the_report(spark, sf0001, tmp_path):
+    out = str(tmp_path / "report")
+    assert jobs.main(["report", sf0001, out]) == 0
+    from chorus.plans.activity import messages_per_user
+    from chorus.sources.csv_files import read_report_csv
+
+    assert read_report_csv(spark, out).collect() == messages_per_user(spark, sf0001).collect()
 
 
 def test_hot_sender_holding_a_third_of_the_log(spark):
