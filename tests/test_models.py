@@ -69,3 +69,27 @@ def test_model_jobs_run_on_odd_rows(spark, odd):
     assert preds and all(0 <= r["probability"] <= 1 for r in preds)
     forecast = plans.forecast_daily_messages(spark, odd).collect()
     assert forecast and all(r["forecast_messages"] >= 0 for r in forecast)
+
+
+def test_forecast_beats_recent_mean_on_held_out_days(spark, sf001):
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    from chorus.functions import calendar_date
+    from chorus.sources.tables import group_directory, message_log
+
+    log, directory = message_log(spark, sf001), group_directory(spark, sf001)
+    last = log.select(F.max(calendar_date("date"))).first()[0]
+    cut = last - datetime.timedelta(days=14)
+    train = log.where(calendar_date("date") <= F.lit(cut))
+    truth = {(r["group"], r["day"]): r["messages"]
+             for r in models.daily_group_counts(log, directory).where(F.col("day") > F.lit(cut)).collect()}
+    forecast = {(r["group"], r["date"]): r["forecast_messages"] for r in models.forecast_daily_messages(train, directory, 14).collect()}
+    recent = models.daily_group_counts(train, directory).where(F.col("day") > F.lit(cut - datetime.timedelta(days=28)))
+    naive = {r["group"]: r["m"] for r in recent.groupBy("group").agg(F.avg("messages").alias("m")).collect()}
+    keys = [k for k in truth if k in forecast]
+    assert len(keys) >= 0.9 * len(truth)
+    model_error = sum(abs(forecast[k] - truth[k]) for k in keys) / len(keys)
+    naive_error = sum(abs(naive.get(k[0], 0.0) - truth[k]) for k in keys) / len(keys)
+    assert model_error <= naive_error
