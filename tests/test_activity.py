@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from chorus.operators import activity
 from chorus.plans import activity as plans
