@@ -1,4 +1,4 @@
-"""Join helpers: broadcast a side only after checking its size."""
+"""Join helpers: broadcast a side only after checking its size, else salt a skewed key."""
 
 from __future__ import annotations
 
@@ -9,10 +9,32 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
+def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner",
+                salt_from: str = "id", salts: int = 32, extra=None) -> DataFrame:
+    """Equi-join that spreads each key of ``big`` over ``salts`` tasks.
 
-    Counting stops early: only ``max_rows + 1`` rows are ever counted.
+    Rows of ``big`` take a salt from a hash of ``salt_from`` (deterministic, so a
+    replayed batch salts identically) and ``small`` is replicated once per salt, so a
+    key holding a large share of ``big`` is split ``salts`` ways.  For where adaptive
+    skew handling is unavailable, as in streaming micro-batches.  ``extra`` is an
+    additional join condition.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_from), F.col(big_key)), F.lit(salts)).cast("int"))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    cond = (salted_big[big_key] == salted_small[small_key]) & (salted_big["_salt"] == salted_small["_salt"])
+    if extra is not None:
+        cond = cond & extra
+    joined = salted_big.join(salted_small, cond, how)
+    return joined.drop(salted_big["_salt"]).drop(salted_small["_salt"]) if how not in ("left_anti", "left_semi") else joined.drop("_salt")
+
+
+def broadcast_or_salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner",
+                             salt_from: str = "id", max_rows: int = BROADCAST_MAX_ROWS, extra=None) -> DataFrame:
+    """Broadcast ``small`` when its size is within ``max_rows``; otherwise a salted join."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        s = F.broadcast(small)
+        cond = big[big_key] == s[small_key]
+        if extra is not None:
+            cond = cond & extra
+        return big.join(s, cond, how)
+    return salted_join(big, small, big_key, small_key, how, salt_from, extra=extra)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chorus.functions import calendar_date, ratio_half_up
 from chorus.operators.activity import count_by_sender, group_order
-from chorus.operators.joins import broadcast_if_small
+from chorus.operators.joins import broadcast_or_salted_join
 from chorus.operators.reports import memberships
 from chorus.schemas import LOG_SCHEMA
 from chorus.sources import versioned
@@ -82,8 +82,7 @@ def unknown_sender_alerts(stream: DataFrame, directory: DataFrame, out: str, che
     The file sink's commit log makes each row land exactly once across restarts.
     """
     usernames = directory.select(F.col("username").alias("known")).where(F.col("known").isNotNull()).distinct()
-    usernames = broadcast_if_small(usernames)
-    alerts = stream.join(usernames, (F.col("sender") == F.col("known")) & (F.col("sender") != ""), "left_anti")
+    alerts = broadcast_or_salted_join(stream, usernames, "sender", "known", "left_anti", extra=F.col("sender") != "")
     return (
         alerts.select("id", "sender", "receiver", "date")
         .writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
@@ -161,13 +160,12 @@ def daily_counts_with_watermark(stream: DataFrame, directory: DataFrame, out: st
     Event time is the row's valid date; rows arriving more than ``lateness`` behind
     the latest day seen are dropped, and a closed day is appended exactly once.
     """
-    members = broadcast_if_small(memberships(directory))
-    timed = stream.select("sender", calendar_date("date").cast("timestamp").alias("event_time")).where(
+    timed = stream.select("id", "sender", calendar_date("date").cast("timestamp").alias("event_time")).where(
         F.col("event_time").isNotNull()
     )
+    joined = broadcast_or_salted_join(timed.withWatermark("event_time", lateness), memberships(directory), "sender", "username")
     counted = (
-        timed.withWatermark("event_time", lateness)
-        .join(members, F.col("sender") == F.col("username"))
+        joined
         .groupBy(F.window("event_time", "1 day"), "group")
         .agg(F.count(F.lit(1)).alias("messages"))
         .select("group", F.col("window.start").cast("date").alias("day"), "messages")

@@ -84,3 +84,17 @@ def test_replayed_batches_are_counted_once(spark, tmp_path):
         spark.read.parquet(alerts).count(),
     )
     assert after == before
+
+
+def test_salted_join_matches_plain_join_for_a_hot_key(spark):
+    from chorus.operators.joins import salted_join
+
+    rows = [(i, "hot" if i % 3 == 0 else f"u{i % 11}") for i in range(600)] + [(1000, None), (1001, "")]
+    big = spark.createDataFrame(rows, "id long, sender string")
+    small = spark.createDataFrame([("hot", "g"), ("hot", "h"), ("u1", "g"), ("", "e")], "username string, group string")
+    plain = sorted(map(tuple, big.join(small, big["sender"] == small["username"]).select("id", "group").collect()))
+    salted = sorted(map(tuple, salted_join(big, small, "sender", "username", salts=7).select("id", "group").collect()))
+    assert salted == plain
+    anti = sorted(r["id"] for r in salted_join(big, small, "sender", "username", "left_anti", salts=5,
+                                              extra=big["sender"] != "").collect())
+    assert anti == sorted(i for i, s in rows if s not in ("hot", "u1"))
