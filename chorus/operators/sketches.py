@@ -1,8 +1,8 @@
 """Approximate aggregates: distinct counts, quantiles and heavy hitters.
 
-All three are mergeable partial aggregates (HyperLogLog++ registers, quantile
-summaries, per-sender counts), so a hot group or sender is folded map-side and no
-task ever holds a whole group.
+All three run as mergeable partial aggregates (per-key counts or HyperLogLog++
+registers, quantile summaries, per-sender counts), so a hot group or sender is folded
+map-side and no task ever holds a whole group.
 """
 
 from __future__ import annotations
@@ -15,17 +15,23 @@ from chorus.operators.activity import member_message_counts
 from chorus.operators.reports import memberships
 
 
-def approx_distinct_senders_per_group_day(log: DataFrame, directory: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct members of each group sending on each valid day (HyperLogLog++)."""
+def approx_distinct_senders_per_group_day(log: DataFrame, directory: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct members of each group sending on each valid day.
+
+    The log is first reduced to one row per (sender, day), which also absorbs a hot
+    sender map-side; after the join each (group, member, day) occurs once, so counting
+    rows gives the exact value at no more cost than a sketch.  With ``rsd`` the count
+    is a HyperLogLog++ estimate of that relative standard deviation instead, for
+    callers that merge sketches further.
+    """
     days = (
         log.select("sender", calendar_date("date").alias("date"))
         .where(F.col("date").isNotNull() & F.col("sender").isNotNull())
         .groupBy("sender", "date").agg(F.count(F.lit(1)).alias("n"))
     )
     joined = memberships(directory).join(days, F.col("username") == F.col("sender"))
-    return joined.groupBy("group", "date").agg(
-        F.approx_count_distinct("username", rsd).cast("long").alias("active_members")
-    )
+    count = F.count(F.lit(1)) if rsd is None else F.approx_count_distinct("username", rsd)
+    return joined.groupBy("group", "date").agg(count.cast("long").alias("active_members"))
 
 
 def approx_member_count_quantiles(log: DataFrame, directory: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -12,7 +12,7 @@ SELECT sender, count(*)::BIGINT AS messages FROM message_log WHERE sender IS NOT
 GROUP BY sender HAVING count(*) >= 0.01 * (SELECT count(*) FROM message_log)
 """
 
-# Exact values the estimates are held against (not an oracle of the estimates themselves).
+# Exact distinct members per group and day; the default count equals it, a sketch stays near it.
 EXACT_DISTINCT_SENDERS_PER_GROUP_DAY_SQL = """
 WITH days AS (SELECT DISTINCT sender, try_strptime(date, '%Y-%m-%d')::DATE AS date FROM message_log
               WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')),
@@ -28,7 +28,7 @@ SELECT d."group", coalesce(n, 0) AS c FROM group_directory d LEFT JOIN sent ON d
 
 
 def approx_distinct_senders_per_group_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct members of each group who sent on each day."""
+    """Distinct members of each group who sent on each day (exact; a sketch on request)."""
     return ops.approx_distinct_senders_per_group_day(message_log(spark, folder), group_directory(spark, folder))
 
 

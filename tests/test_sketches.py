@@ -38,3 +38,15 @@ def test_quantile_estimates_within_rank_tolerance(spark, odd):
             slack = max(1, math.ceil(0.01 * n))
             positions = [i + 1 for i, v in enumerate(vs) if v == est]
             assert positions and min(abs(pos - target) for pos in positions) <= slack, (g, p, est)
+
+
+def test_distinct_sketch_option_stays_within_tolerance(spark, sf001):
+    from chorus.operators.sketches import approx_distinct_senders_per_group_day
+    from chorus.sources.tables import group_directory, message_log
+
+    exact = {(g, str(d)): n for g, d, n in duck(sf001).execute(plans.EXACT_DISTINCT_SENDERS_PER_GROUP_DAY_SQL).fetchall()}
+    df = approx_distinct_senders_per_group_day(message_log(spark, sf001), group_directory(spark, sf001), rsd=0.01)
+    got = {(r["group"], str(r["date"])): r["active_members"] for r in df.collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - n) <= 1 for k, n in exact.items() if n <= 20)
+    assert sum(abs(got[k] - n) <= 0.05 * n for k, n in exact.items()) >= 0.95 * len(exact)
