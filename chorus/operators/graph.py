@@ -127,7 +127,7 @@ def pagerank(log: DataFrame, damping: float = 0.85, tol: float | None = None, ma
     """[username, rank]: weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
     Iterates until the L1 change of the rank vector is below ``tol`` (by default small
-    enough that every rank is within a fraction of a percent of the fixed point).
+    enough that every rank is provably within 0.5% of the fixed point).
     """
     spark = log.sparkSession
     edges = weighted_edges(log).where(F.col("src") != F.col("dst"))
@@ -140,7 +140,10 @@ def pagerank(log: DataFrame, damping: float = 0.85, tol: float | None = None, ma
     n = verts.count()
     if n == 0:
         return spark.createDataFrame([], "username string, rank double")
-    tol = tol if tol is not None else 1e-4 * (1 - damping) / n
+    # Power iteration contracts the error by ``damping`` per round, so after a round
+    # with L1 change delta the remaining L1 error is at most delta * d / (1 - d); every
+    # rank is at least (1 - d) / N.  This tolerance keeps every rank within 0.5%.
+    tol = tol if tol is not None else 0.005 * (1 - damping) ** 2 / (damping * n)
     ranks = verts.select("id", "dangling", F.lit(1.0 / n).alias("rank"))
     cached = None
     dangling = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))).first()[0] or 0.0
