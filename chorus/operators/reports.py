@@ -505,3 +505,80 @@ def cross_group_bridges(log: DataFrame, directory: DataFrame) -> DataFrame:
         F.col("u").alias("username"), F.col("correspondents").cast("long"),
         F.coalesce("groups_reached", F.lit(0)).cast("long").alias("groups_reached"),
     )
+
+
+def _first_reply_day(log: DataFrame) -> DataFrame:
+    """[sender, receiver, day, n, reply_day]: per (sender, receiver, valid day), n messages and
+    the earliest day on or after it on which the receiver wrote back (null if never).
+
+    An as-of match, expressed without a range join: message days of a->b and reply days
+    of b->a are keyed by the ordered pair (a, b) and walked newest first, so a running
+    minimum of the reply days seen so far is the next reply on or after each message day.
+    Both sides are reduced to distinct days first, so a window partition holds at most
+    two rows per calendar day of the pair, however many messages the pair exchanged.
+    """
+    sent = (
+        log.select("sender", "receiver", calendar_date("date").alias("day"))
+        .where(F.col("sender").isNotNull() & F.col("receiver").isNotNull() & F.col("day").isNotNull())
+        .groupBy("sender", "receiver", "day").agg(F.count(F.lit(1)).alias("n"))
+    )
+    # Each pair-day row plays both roles from one aggregate: a message row of a->b, and
+    # a reply row (n null) for the reverse pair b->a.
+    roles = sent.select(F.explode(F.array(
+        F.struct("sender", "receiver", "day", "n"),
+        F.struct(F.col("receiver").alias("sender"), F.col("sender").alias("receiver"), "day",
+                 F.lit(None).cast("long").alias("n")),
+    )).alias("r")).select("r.*")
+    # Newest day first; on the same day the reply row precedes the message row, so a
+    # same-day reply is within the running frame of that day's messages.
+    newest_first = Window.partitionBy("sender", "receiver").orderBy(
+        F.col("day").desc(), F.col("n").asc_nulls_first()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    walked = roles.withColumn("reply_day", F.min(F.when(F.col("n").isNull(), F.col("day"))).over(newest_first))
+    return walked.where(F.col("n").isNotNull())
+
+
+def reply_latency_by_group(log: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per sender group: how long its members' messages wait for an answer, in whole days.
+
+    A message a->b on a valid day d is answered when b later (or the same day) writes to
+    a; its latency is the days from d to the first such message.  Per group: messages
+    sent, those answered, the share never answered, and over answered messages the mean
+    (two decimals, halves up), nearest-rank median and maximum latency.  Messages with a
+    missing end or an invalid date are left out; a message counts once in every group
+    of its sender.  Latencies are aggregated per (sender, latency) before the directory
+    join, and the median works on a (group, latency) histogram.
+    """
+    matched = _first_reply_day(log).select(
+        "sender", "n", F.datediff("reply_day", "day").alias("latency")
+    )
+    per_sender = matched.groupBy("sender", "latency").agg(F.sum("n").alias("n"))
+    hist = (
+        memberships(directory).join(per_sender, F.col("username") == F.col("sender"))
+        .groupBy("group", "latency").agg(F.sum("n").alias("n"))
+    )
+    # One window pass per group over its histogram (unanswered rows sort last and add 0
+    # to the running count), then one aggregate: no second pass or join for the totals.
+    answered_n = F.when(F.col("latency").isNotNull(), F.col("n")).otherwise(F.lit(0))
+    running = Window.partitionBy("group").orderBy(F.col("latency").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    hist = hist.withColumn("cum", F.sum(answered_n).over(running)).withColumn(
+        "total", F.sum(answered_n).over(Window.partitionBy("group"))
+    )
+    joined = hist.groupBy("group").agg(
+        F.sum("n").alias("messages"),
+        F.sum(answered_n).alias("answered"),
+        F.sum(F.col("latency") * F.col("n")).alias("latency_days"),
+        F.min(F.when(F.col("cum") >= F.ceil(F.col("total") / 2), F.col("latency"))).alias("median"),
+        F.max("latency").alias("max"),
+    )
+    return joined.select(
+        "group",
+        F.col("messages").cast("long"),
+        F.col("answered").cast("long"),
+        ratio_half_up(F.col("messages") - F.col("answered"), "messages").alias("unanswered_share"),
+        ratio_half_up("latency_days", "answered").alias("mean_latency_days"),
+        F.col("median").cast("long").alias("median_latency_days"),
+        F.col("max").cast("long").alias("max_latency_days"),
+    )

@@ -354,6 +354,25 @@ FROM p LEFT JOIN g ON g.v = p.v GROUP BY u
 """
 
 
+REPLY_LATENCY_BY_GROUP_SQL = f"""
+WITH {_DAYS}, {_MEMBERS},
+v AS (SELECT sender, receiver, d FROM days WHERE sender IS NOT NULL AND receiver IS NOT NULL AND d IS NOT NULL),
+t AS (SELECT v.sender, (SELECT min(r.d) FROM v r WHERE r.sender = v.receiver AND r.receiver = v.sender AND r.d >= v.d)
+             - v.d AS latency FROM v),
+g AS (SELECT m."group", t.latency FROM t JOIN members m ON m.username = t.sender),
+ranked AS (SELECT "group", latency, row_number() OVER (PARTITION BY "group" ORDER BY latency) AS rn,
+                  count(*) OVER (PARTITION BY "group") AS c FROM g WHERE latency IS NOT NULL),
+med AS (SELECT "group", latency AS median FROM ranked WHERE rn = CAST(ceil(c / 2.0) AS BIGINT)),
+agg AS (SELECT "group", count(*) AS messages, count(latency) AS answered, sum(latency) AS days, max(latency) AS mx
+        FROM g GROUP BY "group")
+SELECT agg."group", messages::BIGINT AS messages, answered::BIGINT AS answered,
+       {_mean("messages - answered", "messages")} AS unanswered_share,
+       CASE WHEN answered > 0 THEN {_mean("days", "greatest(answered, 1)")} END AS mean_latency_days,
+       med.median::BIGINT AS median_latency_days, mx::BIGINT AS max_latency_days
+FROM agg LEFT JOIN med ON med."group" IS NOT DISTINCT FROM agg."group"
+"""
+
+
 def reply_pairs_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per sender group and day: messages and those answered by their receiver that day or the next."""
     return ops.reply_pairs_by_day(*_tables(spark, folder))
@@ -362,3 +381,8 @@ def reply_pairs_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def cross_group_bridges(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: distinct correspondents and the number of groups they span."""
     return ops.cross_group_bridges(*_tables(spark, folder))
+
+
+def reply_latency_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sender group: messages, answered, share never answered and reply latency in days."""
+    return ops.reply_latency_by_group(*_tables(spark, folder))

@@ -12,6 +12,7 @@ NAMES = [
     "weekly_active_members", "new_senders_by_date", "group_activity_rank", "messages_per_user_by_date",
     "messages_per_user_by_month", "report_change_since_cutoff", "normalized_messages_per_user",
     "sender_streaks", "group_churn_by_month", "reply_pairs_by_day", "cross_group_bridges",
+    "reply_latency_by_group",
 ]
 
 
@@ -38,3 +39,17 @@ def test_streaks_and_churn_on_made_up_rows(spark):
              for r in reports.group_churn_by_month(log, directory).collect()}
     assert churn == {("g", "2021-01"): (2, 0, 0, 2), ("g", "2021-02"): (1, 1, 1, 0), ("g", "2021-03"): (0, 0, 1, 0),
                      (None, "2021-03"): (1, 0, 0, 1)}
+
+
+def test_reply_latency_on_made_up_rows(spark):
+    from chorus.operators import reports
+
+    log = spark.createDataFrame(
+        [(1, "a", "b", "2021-01-01", "m"), (2, "a", "b", "2021-01-01", "m"), (3, "b", "a", "2021-01-03", "m"),
+         (4, "a", "b", "2021-01-05", "m"), (5, "b", "a", "2021-01-05", "m"), (6, "a", "c", "2021-01-02", "m"),
+         (7, "a", "b", "bad", "m"), (8, "a", None, "2021-01-01", "m"), (9, "c", "a", "2020-12-31", "m")],
+        "id long, sender string, receiver string, date string, message string")
+    directory = spark.createDataFrame([("g", "a"), ("g", "a"), ("g", "b"), ("h", "c"), (None, "b")],
+                                      "group string, username string")
+    got = {r["group"]: tuple(r)[1:] for r in reports.reply_latency_by_group(log, directory).collect()}
+    assert got == {"g": (6, 5, 0.17, 1.2, 2, 2), "h": (1, 1, 0.0, 2.0, 2, 2), None: (2, 2, 0.0, 1.0, 0, 2)}
