@@ -42,3 +42,49 @@ def test_rename_columns_names_positions_and_keeps_extras(spark):
     assert rename_columns(df).columns == ["id", "sender", "receiver", "date", "message", "_c5"]
     short = spark.createDataFrame([("1", "a")], "_c0 string, _c1 string")
     assert rename_columns(short).columns == ["id", "sender"]
+
+
+def brute_reply_latency(rows, directory):
+    """Per sender group: (messages, answered, latencies) by scanning every later reply."""
+    import datetime
+
+    def day(s):
+        try:
+            return datetime.date.fromisoformat(s) if s and len(s) == 10 else None
+        except ValueError:
+            return None
+
+    valid = [(s, r, day(d)) for s, r, d in rows if s is not None and r is not None and day(d) is not None]
+    members = {(g, u) for g, u in directory if u is not None}
+    out = {}
+    for s, r, d in valid:
+        later = [d2 for s2, r2, d2 in valid if s2 == r and r2 == s and d2 >= d]
+        latency = (min(later) - d).days if later else None
+        for g, u in members:
+            if u == s:
+                out.setdefault(g, []).append(latency)
+    return out
+
+
+DAYS = st.sampled_from(["2021-01-01", "2021-01-02", "2021-01-04", "2021-02-28", "2021-02-30", "bad", None])
+PEOPLE = st.sampled_from(["a", "b", "c", None])
+
+
+@settings(max_examples=20, deadline=None)
+@given(rows=st.lists(st.tuples(PEOPLE, PEOPLE, DAYS), max_size=25), hot=st.integers(0, 20),
+       directory=st.lists(st.tuples(GROUPS, PEOPLE), max_size=8), parts=st.integers(1, 4))
+def test_reply_latency_equals_brute_force(spark, rows, hot, directory, parts):
+    from chorus.operators import reports
+
+    # One pair takes many extra rows on one day, as a hot pair would.
+    rows = rows + [("a", "b", "2021-01-02")] * hot
+    log = spark.createDataFrame([(str(i), s, r, d, "m") for i, (s, r, d) in enumerate(rows)], LOG).repartition(parts)
+    d = spark.createDataFrame(directory, "group string, username string")
+    got = {r["group"]: (r["messages"], r["answered"], r["median_latency_days"], r["max_latency_days"])
+           for r in reports.reply_latency_by_group(log, d).collect()}
+    want = {}
+    for g, lat in brute_reply_latency(rows, directory).items():
+        answered = sorted(x for x in lat if x is not None)
+        median = answered[(len(answered) + 1) // 2 - 1] if answered else None
+        want[g] = (len(lat), len(answered), median, max(answered) if answered else None)
+    assert got == want
