@@ -5,7 +5,9 @@ files); each query keeps its progress in a checkpoint location, so a stopped job
 restarts where it left off.  Jobs whose sink is a keyed table use ``foreachBatch``
 and write the table as version ``batch_id + 1`` computed from version ``batch_id``:
 a batch replayed after a failure recomputes the same version from the same input,
-so no row is counted twice or skipped.
+so no row is counted twice or skipped.  Per-sender totals, which grow with the
+number of senders, are kept in Spark's state store instead, and each batch writes
+only the senders it changed.
 """
 
 from __future__ import annotations
@@ -131,24 +133,43 @@ SENDER_COUNTS_SCHEMA = "sender string, messages bigint, last_date date"
 
 
 def member_count_upsert(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Upsert per-sender message counts and latest valid day, one table version per batch."""
-    spark = stream.sparkSession
-    if versioned.current_version(spark, table) is None:
-        versioned.write_version(spark.createDataFrame([], SENDER_COUNTS_SCHEMA), table, 0)
+    """Upsert per-sender message counts and latest valid day as the log streams in.
+
+    The running totals are a streaming aggregation: Spark's state store keeps one row
+    per sender, partitioned by sender across the executors and checkpointed with the
+    query, and each batch emits only the senders whose totals it changed (update
+    mode; partial aggregation before the shuffle absorbs a very active sender).
+    Those rows are written as ``table/batch=<id>``, replaced if the batch is replayed,
+    so a restart neither repeats nor skips a batch.  A batch costs what it changes,
+    not the size of the table; ``current_sender_counts`` reads the latest row per
+    sender with one partial aggregate over the changed rows.
+    """
+    totals = stream.where(F.col("sender").isNotNull()).groupBy("sender").agg(
+        F.count(F.lit(1)).alias("messages"), F.max(calendar_date("date")).alias("last_date")
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = spark.read.parquet(versioned.version_path(table, batch_id))
-        add = batch.where(F.col("sender").isNotNull()).groupBy("sender").agg(
-            F.count(F.lit(1)).alias("n"), F.max(calendar_date("date")).alias("d")
-        )
-        merged = prev.join(add, "sender", "full").select(
-            "sender",
-            (F.coalesce("messages", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("long").alias("messages"),
-            F.greatest("last_date", "d").alias("last_date"),
+        batch.select("sender", F.col("messages").cast("long"), "last_date").write.mode("overwrite").parquet(
+            f"{table.rstrip('/')}/batch={batch_id}"
         )
-        versioned.write_version(merged, table, batch_id + 1)
 
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return (
+        totals.writeStream.outputMode("update").foreachBatch(apply)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+
+
+def current_sender_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The per-sender table: for each sender, its row from the latest completed batch."""
+    root = table.rstrip("/")
+    batches = versioned.completed_folders(spark, table, "batch=")
+    if not batches:
+        return spark.createDataFrame([], SENDER_COUNTS_SCHEMA)
+    rows = spark.read.schema(SENDER_COUNTS_SCHEMA + ", batch long").option("basePath", root).parquet(
+        *[f"{root}/batch={b}" for b in batches]
+    )
+    latest = rows.groupBy("sender").agg(F.max_by(F.struct("messages", "last_date"), "batch").alias("r"))
+    return latest.select("sender", "r.messages", "r.last_date")
 
 
 # --- daily counts with a watermark -----------------------------------------------------

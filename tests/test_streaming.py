@@ -68,19 +68,19 @@ def test_replayed_batches_are_counted_once(spark, tmp_path):
         jobs.run_available(run())
     before = (
         [tuple(r) for r in jobs.current_report(spark, report_table).collect()],
-        sorted(map(tuple, spark.read.parquet(f"{counts_table}/v=3").collect())),
+        sorted(map(tuple, jobs.current_sender_counts(spark, counts_table).collect())),
         spark.read.parquet(alerts).count(),
     )
     assert before[0] == [("g", 15.0), ("h", 12.0)]
+    b_day = datetime.date(2021, 1, 3)
+    assert before[1] == [("a", 18, b_day), ("b", 12, b_day)]
     for ckpt in (report_ckpt, counts_ckpt, alerts_ckpt):
         assert _drop_last_commit(ckpt) == 2
     for run in runs:
         jobs.run_available(run())
-    from chorus.sources import versioned
-
     after = (
         [tuple(r) for r in jobs.current_report(spark, report_table).collect()],
-        sorted(map(tuple, versioned.read_current(spark, counts_table).collect())),
+        sorted(map(tuple, jobs.current_sender_counts(spark, counts_table).collect())),
         spark.read.parquet(alerts).count(),
     )
     assert after == before
