@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chorus.functions import calendar_date, ratio_half_up, week_start
 from chorus.operators.activity import count_by_sender, group_order, member_message_counts, sort_by_group
 from chorus.operators.joins import BROADCAST_MAX_ROWS
+from chorus.operators.ranking import dense_rank_desc
 
 
 def memberships(directory: DataFrame) -> DataFrame:
@@ -295,11 +296,11 @@ def new_senders_by_date(log: DataFrame) -> DataFrame:
 def group_activity_rank(report: DataFrame) -> DataFrame:
     """Dense rank of groups by messages_per_user, most active first.
 
-    The input is one row per group, so the global ordering window is over a
-    directory-sized handful of rows, not over the log.
+    Ranked by ``dense_rank_desc``, which sorts only the distinct values and spreads
+    them over range partitions, so no single task holds every group.
     """
-    w = Window.orderBy(F.col("messages_per_user").desc())
-    return report.select("group", "messages_per_user", F.dense_rank().over(w).cast("int").alias("rank"))
+    ranked = dense_rank_desc(report.select("group", "messages_per_user"), "messages_per_user")
+    return ranked.select("group", "messages_per_user", F.col("rank").cast("int"))
 
 
 def _group_sizes(directory: DataFrame) -> DataFrame:
