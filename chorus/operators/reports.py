@@ -326,12 +326,19 @@ def messages_per_user_by_period(log: DataFrame, directory: DataFrame, period, na
         .agg(F.sum("n").alias("messages"))
     )
     sizes = _group_sizes(directory)
-    if sizes.limit(max_groups + 1).count() > max_groups:
-        raise ValueError(f"more than {max_groups} groups")
-    group_list = sizes.select(F.collect_list(F.struct("group", "member_rows"))).scalar()
-    grid = rows.select(name).distinct().select(name, F.explode(group_list).alias("g")).select(
-        F.col("g.group").alias("group"), name, F.col("g.member_rows").alias("member_rows")
-    )
+    periods = rows.select(name).distinct()
+    if sizes.limit(max_groups + 1).count() <= max_groups:
+        group_list = sizes.select(F.collect_list(F.struct("group", "member_rows"))).scalar()
+        grid = periods.select(name, F.explode(group_list).alias("g")).select(
+            F.col("g.group").alias("group"), name, F.col("g.member_rows").alias("member_rows")
+        )
+    elif periods.limit(max_groups + 1).count() <= max_groups:
+        # Many groups but few periods: the period list travels instead, and each group
+        # row expands into one row per period.
+        period_list = periods.select(F.collect_list(name)).scalar()
+        grid = sizes.select("group", F.explode(period_list).alias(name), "member_rows")
+    else:
+        raise ValueError(f"more than {max_groups} groups and periods: the grid exceeds {max_groups ** 2} rows")
     joined = grid.join(
         sums.select(F.col("group").alias("s_group"), F.col(name).alias("s_period"), "messages"),
         F.col("group").eqNullSafe(F.col("s_group")) & (F.col(name) == F.col("s_period")),

@@ -53,3 +53,25 @@ def test_reply_latency_on_made_up_rows(spark):
                                       "group string, username string")
     got = {r["group"]: tuple(r)[1:] for r in reports.reply_latency_by_group(log, directory).collect()}
     assert got == {"g": (6, 5, 0.17, 1.2, 2, 2), "h": (1, 1, 0.0, 2.0, 2, 2), None: (2, 2, 0.0, 1.0, 0, 2)}
+
+
+def test_period_grid_is_the_same_whichever_side_is_listed(spark):
+    from pyspark.sql import functions as F
+
+    from chorus.operators import reports
+
+    directory = spark.createDataFrame(
+        [(f"g{i % 30}" if i % 31 else None, f"u{i}") for i in range(90)] + [("g1", "u1"), ("g2", None)],
+        "group string, username string")
+    dates = ["2021-01-01", "2021-01-02", "not a date", None]
+    log = spark.createDataFrame(
+        [(i, f"u{(i * 7) % 95}", "x", dates[i % 4], "m") for i in range(200)],
+        "id long, sender string, receiver string, date string, message string")
+    by_groups = reports.messages_per_user_by_period(log, directory, F.col("date"), "date")
+    # 31 groups and 3 date texts: a bound of 10 lists the dates instead of the groups.
+    by_periods = reports.messages_per_user_by_period(log, directory, F.col("date"), "date", max_groups=10)
+    want = sorted(map(tuple, by_groups.collect()), key=repr)
+    assert len(want) == 31 * 3
+    assert sorted(map(tuple, by_periods.collect()), key=repr) == want
+    with pytest.raises(ValueError):
+        reports.messages_per_user_by_period(log, directory, F.col("date"), "date", max_groups=2)
