@@ -519,31 +519,31 @@ def _first_reply_day(log: DataFrame) -> DataFrame:
     """[sender, receiver, day, n, reply_day]: per (sender, receiver, valid day), n messages and
     the earliest day on or after it on which the receiver wrote back (null if never).
 
-    An as-of match, expressed without a range join: message days of a->b and reply days
-    of b->a are keyed by the ordered pair (a, b) and walked newest first, so a running
-    minimum of the reply days seen so far is the next reply on or after each message day.
-    Both sides are reduced to distinct days first, so a window partition holds at most
-    two rows per calendar day of the pair, however many messages the pair exchanged.
+    An as-of match, expressed without a range join: both directions of a pair of users
+    share one window partition, keyed by the unordered pair, and are walked newest day
+    first; the minimum day of the other direction within the frame of days at or after
+    the row's own day is its first reply.  The log is reduced to one row per (sender,
+    receiver, day) first, so a partition holds at most two rows per calendar day of
+    the pair, however many messages the pair exchanged.  A message to oneself answers
+    itself.
     """
     sent = (
         log.select("sender", "receiver", calendar_date("date").alias("day"))
         .where(F.col("sender").isNotNull() & F.col("receiver").isNotNull() & F.col("day").isNotNull())
         .groupBy("sender", "receiver", "day").agg(F.count(F.lit(1)).alias("n"))
     )
-    # Each pair-day row plays both roles from one aggregate: a message row of a->b, and
-    # a reply row (n null) for the reverse pair b->a.
-    roles = sent.select(F.explode(F.array(
-        F.struct("sender", "receiver", "day", "n"),
-        F.struct(F.col("receiver").alias("sender"), F.col("sender").alias("receiver"), "day",
-                 F.lit(None).cast("long").alias("n")),
-    )).alias("r")).select("r.*")
-    # Newest day first; on the same day the reply row precedes the message row, so a
-    # same-day reply is within the running frame of that day's messages.
-    newest_first = Window.partitionBy("sender", "receiver").orderBy(
-        F.col("day").desc(), F.col("n").asc_nulls_first()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walked = roles.withColumn("reply_day", F.min(F.when(F.col("n").isNull(), F.col("day"))).over(newest_first))
-    return walked.where(F.col("n").isNotNull())
+    forward = F.col("sender") < F.col("receiver")
+    newest_first = Window.partitionBy(
+        F.least("sender", "receiver"), F.greatest("sender", "receiver")
+    ).orderBy(F.col("day").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    backward_days = F.min(F.when(F.col("sender") > F.col("receiver"), F.col("day"))).over(newest_first)
+    forward_days = F.min(F.when(forward, F.col("day"))).over(newest_first)
+    reply_day = (
+        F.when(F.col("sender") == F.col("receiver"), F.col("day"))
+        .when(forward, backward_days)
+        .otherwise(forward_days)
+    )
+    return sent.withColumn("reply_day", reply_day)
 
 
 def reply_latency_by_group(log: DataFrame, directory: DataFrame) -> DataFrame:
