@@ -15,7 +15,10 @@ def calendar_date(c) -> Column:
     ``2021-3-4``, ``2021/03/04``, ``04.03.2021`` and ``2021-02-30`` all give null.
     """
     c = col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    # Behind the pattern, a plain cast accepts and rejects exactly what parsing with the
+    # yyyy-MM-dd format does (checked for every year 0000-9999, months 00-19 and days
+    # 00-39), and it skips the formatter, which costs most of the time of this function.
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def is_calendar_date(c) -> Column:

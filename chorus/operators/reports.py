@@ -460,26 +460,14 @@ def group_churn_by_month(log: DataFrame, directory: DataFrame) -> DataFrame:
 def reply_pairs_by_day(log: DataFrame, directory: DataFrame) -> DataFrame:
     """Per sender group and valid day: messages, and those answered by their receiver that day or the next.
 
-    A message a->b on day d is answered when some message b->a is dated d or d+1.
-    Messages are first reduced to (sender, receiver, day) counts; each reply pair-day
-    is offered for its own day and the day before, so the match is an equi-join.
+    A message a->b on day d is answered when some message b->a is dated d or d+1,
+    that is when its first reply on or after d (``_first_reply_day``) is at most d+1.
     A message counts once in every group of its sender.
     """
-    sent = (
-        log.select("sender", "receiver", calendar_date("date").alias("day"))
-        .where(F.col("sender").isNotNull() & F.col("receiver").isNotNull() & F.col("day").isNotNull())
-        .groupBy("sender", "receiver", "day").agg(F.count(F.lit(1)).alias("n"))
+    matched = _first_reply_day(log).select(
+        "sender", "day", "n", (F.datediff("reply_day", "day") <= 1).alias("answered")
     )
-    replies = sent.select(
-        F.col("receiver").alias("r_sender"), F.col("sender").alias("r_receiver"),
-        F.explode(F.array(F.col("day"), F.date_sub("day", 1))).alias("r_day"),
-    ).distinct()
-    tagged = sent.join(
-        replies,
-        (F.col("sender") == F.col("r_sender")) & (F.col("receiver") == F.col("r_receiver")) & (F.col("day") == F.col("r_day")),
-        "left",
-    ).select("sender", "day", "n", F.col("r_day").isNotNull().alias("answered"))
-    per_sender = tagged.groupBy("sender", "day").agg(
+    per_sender = matched.groupBy("sender", "day").agg(
         F.sum("n").alias("messages"), F.sum(F.when(F.col("answered"), F.col("n")).otherwise(0)).alias("answered")
     )
     joined = memberships(directory).join(per_sender, F.col("username") == F.col("sender"))
