@@ -82,32 +82,38 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _same(x: DataFrame, y: DataFrame) -> bool:
-    diff = x.withColumn("_x", F.lit(True)).join(y.withColumn("_y", F.lit(True)), ["a", "b"], "full")
-    return diff.where(F.col("_x").isNull() | F.col("_y").isNull()).limit(1).count() == 0
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge links a leaf to its star's centre, the smaller end.
+
+    That holds exactly when no vertex is both a larger end and a smaller end of some
+    edges, and no larger end has two edges.  One partial aggregate per vertex decides it.
+    """
+    roles = edges.select(F.col("a").alias("v"), F.lit(1).alias("up"), F.lit(False).alias("centre")).union(
+        edges.select(F.col("b").alias("v"), F.lit(0).alias("up"), F.lit(True).alias("centre"))
+    )
+    per_vertex = roles.groupBy("v").agg(F.sum("up").alias("up"), F.max("centre").alias("centre"))
+    broken = per_vertex.where((F.col("up") > 1) | ((F.col("up") == 1) & F.col("centre")))
+    return broken.limit(1).count() == 0
 
 
 def connected_components(log: DataFrame) -> DataFrame:
     """[username, component, size]: component is the smallest username of the component.
 
-    Alternates the large-star and small-star edge rewrites (Kiveris et al., 2014) until
-    neither changes the edge set; the graph is then a star around each component's
-    smallest vertex, reached in a logarithmic number of rounds rather than one round per
-    hop of the longest path.  Edges are stored once per pair, and each rewrite is a
-    partial aggregate per vertex and one join.
+    Alternates the large-star and small-star edge rewrites (Kiveris et al., 2014), which
+    keep every component connected, until the edges form stars; each star is then a
+    whole component around its smallest vertex, reached in a logarithmic number of
+    rounds rather than one round per hop of the longest path.  Edges are stored once
+    per pair, and each rewrite is a partial aggregate per vertex and one join.
     """
     pairs = weighted_edges(log).select(F.col("src").alias("a"), F.col("dst").alias("b"))
     edges = _canonical(pairs).persist()
     step, cached = 0, [edges]
-    while True:
+    while not _is_star_forest(edges):
         step += 1
         large = _large_star(edges).persist()
         small = _small_star(large).persist()
-        done = _same(large, edges) and _same(small, large)
         cached += [large, small]
         edges = _checkpointed(small, 2 * step)
-        if done:
-            break
     both = edges.select(F.col("a").alias("id"), F.col("b").alias("label")).union(
         edges.select(F.col("b").alias("id"), F.col("b").alias("label"))
     )
