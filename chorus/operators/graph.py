@@ -105,7 +105,10 @@ def connected_components(log: DataFrame) -> DataFrame:
     rounds rather than one round per hop of the longest path.  Edges are stored once
     per pair, and each rewrite is a partial aggregate per vertex and one join.
     """
-    pairs = weighted_edges(log).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    # Message counts do not matter here: one distinct pass straight from the log.
+    pairs = log.select(F.col("sender").alias("a"), F.col("receiver").alias("b")).where(
+        F.col("a").isNotNull() & F.col("b").isNotNull()
+    )
     edges = _canonical(pairs).persist()
     step, cached = 0, [edges]
     while not _is_star_forest(edges):
