@@ -164,3 +164,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
             (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"),
         )
     )
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without benchmark passages, with all their columns.  Ids must be unique and not null."""
+    found = contamination(documents, benchmark, doc_id=doc_id, text=text).where("contaminated").select(F.col("doc_id").alias("_dropped"))
+    return documents.join(found, documents[doc_id] == F.col("_dropped"), "left_anti")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import decontamination, exact_dedup, mixing
+from chorus.llm import decontamination, exact_dedup, mixing, near_dedup, toxicity
 from chorus.sources.tables import read_table
 
 # Weights of the sources, in turn by name.
@@ -35,3 +35,14 @@ def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, which document of equal text stays."""
     found = exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def grade_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its expected severity grade and whether it is toxic."""
+    documents = read_table(spark, folder, "documents")
+    return toxicity.grade_texts(documents, toxicity.fit_severity(documents, read_table(spark, folder, "labels")))
+
+
+def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class of near-duplicate texts and whether it is the one kept."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
