@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import decontamination, exact_dedup, mixing, near_dedup, toxicity
+from chorus.llm import credentials, decontamination, exact_dedup, licenses, main_text, mixing, near_dedup, quality, toxicity
 from chorus.sources.tables import read_table
 
 # Weights of the sources, in turn by name.
@@ -46,3 +46,29 @@ def grade_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its class of near-duplicate texts and whether it is the one kept."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its credentials: plain ones counted by kind, and all with their places."""
+    found = credentials.find_credentials(read_table(spark, folder, "documents"))
+    plain = credentials.KINDS[:3]
+    counts = [F.size(F.filter("parts", lambda p, i=i: p["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(plain)]
+    return found.select("doc_id", *counts, F.sha2(credentials.spans_text("parts", plain), 256).alias("base_sha256"), credentials.spans_text("parts").alias("spans"))
+
+
+def label_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licences it names or quotes."""
+    return licenses.license_summary(licenses.scan_licenses(read_table(spark, folder, "documents")))
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, its main text."""
+    return main_text.main_texts(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def score_text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the chance of good quality; a third of the documents never serves for training."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    network = quality.fit_quality(documents, read_table(spark, folder, "labels").where(~held_out))
+    return quality.score_quality(documents, network).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
