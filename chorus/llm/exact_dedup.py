@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from chorus.llm.key_filter import keep_possible
 from chorus.session import cut_lineage, new_path
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Batches upload their changes, not all files of the store, and many small stores don't reserve disk ahead.
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: str = "text") -> Column:
@@ -43,8 +49,9 @@ def run_keyed_state(spark: SparkSession, arrivals: str, state: str, output: str)
     folder of its own under ``output``, which a repeated batch overwrites.
     """
     schema = spark.read.parquet(arrivals).select("digest", "doc_id", "row").schema
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         keep_first(spark.readStream.schema(schema).parquet(arrivals)).writeStream.outputMode("update").option(
             "checkpointLocation", state
@@ -52,7 +59,8 @@ def run_keyed_state(spark: SparkSession, arrivals: str, state: str, output: str)
             lambda batch, n: batch.write.mode("overwrite").parquet(f"{output}/batch={n}")
         ).trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     newest = spark.read.parquet(output).groupBy("digest").agg(F.max_by(F.struct("keep", "copies"), "batch").alias("newest"))
     return newest.select("digest", "newest.*")
 
