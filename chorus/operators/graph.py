@@ -209,36 +209,37 @@ def reachability(log: DataFrame, source: str) -> DataFrame:
     return visited
 
 
-def label_propagation(log: DataFrame, iterations: int = 5) -> DataFrame:
-    """[username, community]: each round every user adopts the label weighing most among correspondents.
-
-    Weights are message counts in both directions; ties go to the smallest label, and a
-    user with no correspondents keeps their own.  The choice per user is one partial
-    aggregate (the minimum of (-weight, label)), so a user with many correspondents
-    is reduced map-side.
+def label_propagation(log: DataFrame, seed: int = 1) -> DataFrame:
+    """[username, community]: labels spread between correspondents until nobody would change theirs.
+
+    A user prefers the label that weighs most among their correspondents, the smallest of
+    equal ones, and weights are message counts in both directions.  In each round a seeded
+    half of the users may change: if all changed at once, neighbours could swap labels for
+    ever.  Changes only raise the weight between users of one label, or lower a label at
+    equal weight, so the rounds end.  A user without correspondents keeps their own label.
     """
     e = weighted_edges(log).where(F.col("src") != F.col("dst"))
     both = e.select("src", "dst", "weight").union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     edges = keyed_by(both.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "src").persist()
-    labels = vertices(log).select("id", F.col("id").alias("label"))
-    cached = None
-    for step in range(1, iterations + 1):
-        votes = (
-            edges.join(labels.select(F.col("id").alias("src"), "label"), "src")
-            .groupBy("dst", "label").agg(F.sum("weight").alias("w"))
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min(F.struct((-F.col("w")).alias("nw"), F.col("label").alias("label"))).alias("best"))
+    labels = cut_lineage(vertices(log).select("id", F.col("id").alias("label")))
+    step = 0
+    while True:
+        step += 1
+        weights = edges.join(labels.select(F.col("id").alias("src"), "label"), "src").groupBy(F.col("dst").alias("id"), "label").agg(
+            F.sum("weight").alias("w")
         )
-        updated = labels.join(votes, "id", "left").select("id", F.coalesce("best.label", "label").alias("label")).persist()
-        updated.count()
-        if cached is not None:
-            cached.unpersist()
-        cached = updated
-        labels = _checkpointed(updated, step)
-    labels = cut_lineage(labels)
+        votes = labels.withColumnRenamed("label", "own").join(weights, "id", "left").groupBy("id", "own").agg(
+            F.min(F.struct((-F.col("w")).alias("nw"), "label")).alias("best"),
+            F.coalesce(F.max(F.when(F.col("label") == F.col("own"), F.col("w"))), F.lit(0)).alias("own_w"),
+        )
+        gain = -F.col("best.nw") - F.col("own_w")
+        wants = F.coalesce((gain > 0) | ((gain == 0) & (F.col("best.label") < F.col("own"))), F.lit(False))
+        turn = F.pmod(F.xxhash64("id", F.lit(seed), F.lit(step)), F.lit(2)) == 0
+        updated = cut_lineage(votes.select("id", F.when(wants & turn, F.col("best.label")).otherwise(F.col("own")).alias("label"), wants.alias("wants")))
+        labels = updated.select("id", "label")
+        if updated.where("wants").isEmpty():
+            break
     edges.unpersist()
-    if cached is not None:
-        cached.unpersist()
     return labels.select(F.col("id").alias("username"), F.col("label").alias("community"))
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from chorus.operators.quality import dedupe_log_by_id
-from chorus.schemas import LOG_COLUMNS
+from chorus.schemas import LOG_COLUMNS, LOG_SCHEMA
 from chorus.session import new_path
 
 # Ids per partition of a keyed log table: ids rise with arrival, so new rows land in
@@ -38,8 +39,13 @@ def write_keyed_table(rows: DataFrame, path: str, width: int = ID_BLOCK_WIDTH) -
     ).parquet(path)
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """The table with its partition column; a table without rows has no file to take a schema from."""
+    return spark.read.schema(StructType([*LOG_SCHEMA, StructField("id_block", LongType())])).parquet(path)
+
+
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LOG_COLUMNS)
+    return _stored(spark, path).select(*LOG_COLUMNS)
 
 
 def merge_into_keyed_table(spark: SparkSession, path: str, incoming: DataFrame, width: int = ID_BLOCK_WIDTH) -> None:
@@ -47,18 +53,21 @@ def merge_into_keyed_table(spark: SparkSession, path: str, incoming: DataFrame,
 
     The merged rows of the touched blocks are staged in the shared folder first (a
     job may not overwrite the files it reads), then swapped in with dynamic
-    partition overwrite.  A rerun after a failure recomputes the same blocks from the
-    table as it then stands and gives the same result.
+    partition overwrite.  If the job stops during that swap, the staged folder still holds
+    all rows of the touched blocks.
     """
     winners = dedupe_log_by_id(incoming.select(*LOG_COLUMNS)).select(*LOG_COLUMNS, id_block(width).alias("id_block"))
-    table = spark.read.parquet(path)
     touched = winners.select("id_block").distinct()
-    current = table.join(touched, "id_block", "left_semi")
+    lowest, highest = touched.agg(F.min("id_block"), F.max("id_block")).first()
+    if lowest is None:
+        return
+    # The bounds prune partitions before any file is opened.
+    current = _stored(spark, path).where(F.col("id_block").between(lowest, highest)).join(touched, "id_block", "left_semi")
     kept = current.join(winners.select("id"), "id", "left_anti").select(*LOG_COLUMNS, "id_block")
     staging = new_path(spark, "merge_staging")
     kept.unionByName(winners).write.parquet(staging)
     (
-        spark.read.parquet(staging)
+        _stored(spark, staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("id_block")

@@ -10,85 +10,77 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.functions import calendar_date
-from chorus.operators.graph import weighted_edges
+from chorus.operators.graph import vertices, weighted_edges
 from chorus.operators.reports import memberships
 from chorus.session import cut_lineage
 
-# Largest number of groups the one-column-per-group feature vector may have.
-MAX_GROUPS = 10_000
-
 
 def _holdout(username, share: float, seed: int):
     """Deterministic split: a user is held out when a seeded hash of the name falls below ``share``."""
     return F.pmod(F.xxhash64(F.lit(seed), username), F.lit(10_000)) < F.lit(int(share * 10_000))
 
 
-def group_interaction_features(log: DataFrame, directory: DataFrame):
-    """Per user, the share of their message traffic (sent plus received) with members of each group.
+def candidate_groups(log: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per user and group they exchange messages with: [username, group, features...].
 
-    Returns (features [username, features vector], groups [group, idx]).
+    ``known`` [username, group] are the memberships that may be used.  ``share`` is the
+    group's part of the user's messages with known members, ``lift`` the log of that share
+    against the group's part of all such messages, ``size`` the log of its part of members.
     """
-    spark = log.sparkSession
-    members = memberships(directory).where(F.col("group").isNotNull())
-    groups = members.select("group").distinct()
-    n_groups = groups.limit(MAX_GROUPS + 1).count()
-    if n_groups > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups")
-    ordered = sorted(r["group"] for r in groups.collect())
-    index = spark.createDataFrame([(g, i) for i, g in enumerate(ordered)], "group string, idx int")
     e = weighted_edges(log).where(F.col("src") != F.col("dst"))
-    both = e.select(F.col("src").alias("u"), F.col("dst").alias("v"), "weight").union(
-        e.select(F.col("dst").alias("u"), F.col("src").alias("v"), "weight")
+    both = e.select(F.col("src").alias("username"), F.col("dst").alias("v"), "weight").union(
+        e.select(F.col("dst").alias("username"), F.col("src").alias("v"), "weight")
     )
-    per_group = (
-        both.join(members.select(F.col("username").alias("v"), "group"), "v")
-        .join(F.broadcast(index), "group")
-        .groupBy("u", "idx").agg(F.sum("weight").alias("w"))
+    pairs = both.join(known.withColumnRenamed("username", "v"), "v").groupBy("username", "group").agg(F.sum("weight").alias("w"))
+    pairs = cut_lineage(pairs)
+    users = pairs.groupBy("username").agg(F.sum("w").alias("user_w"))
+    groups = pairs.groupBy("group").agg(F.sum("w").alias("group_w")).join(known.groupBy("group").agg(F.count(F.lit(1)).alias("members")), "group")
+    totals = groups.agg(F.sum("group_w").alias("all_w"), F.sum("members").alias("all_members"))
+    share = F.col("w") / F.col("user_w")
+    return pairs.join(users, "username").join(groups, "group").join(F.broadcast(totals)).select(
+        "username", "group", share.alias("share"), F.log(share * F.col("all_w") / F.col("group_w")).alias("lift"),
+        F.log(F.col("members") / F.col("all_members")).alias("size"),
     )
-    per_user = per_group.groupBy("u").agg(
-        F.map_from_entries(F.collect_list(F.struct("idx", "w"))).alias("m"), F.sum("w").alias("total")
-    )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(len(ordered) - 1)),
-        lambda i: F.coalesce(F.col("m")[i], F.lit(0)).cast("double") / F.col("total"),
-    )
-    features = per_user.select(F.col("u").alias("username"), array_to_vector(dense).alias("features"))
-    return features, index
 
 
 def predict_member_group(log: DataFrame, directory: DataFrame, holdout: float = 0.2, seed: int = 17) -> DataFrame:
     """Predict each user's group from the groups of the people they exchange messages with.
 
-    Trains regularized multinomial logistic regression on users with exactly one
-    declared group, holding out a seeded share of them; when correspondents' groups
-    carry no signal the regularization pulls predictions towards the group priors.  Output per user with traffic: declared
-    group (null unless exactly one), predicted group, its probability and the split
-    (train, test or unlabeled).
+    A logistic regression tells, for a user and one group they have contact with, whether
+    it is theirs; the likeliest candidate wins.  It is trained on users with exactly one
+    declared group, without a held-out seeded share of them, whose memberships serve for no
+    feature either.  A user without candidates gets the largest group, with its share of
+    members as probability.  Output per user with traffic: declared group (null unless
+    exactly one), predicted group, its probability and the split (train, test or unlabeled).
     """
-    features, index = group_interaction_features(log, directory)
     members = memberships(directory).where(F.col("group").isNotNull())
-    single = members.groupBy("username").agg(F.count(F.lit(1)).alias("k"), F.first("group").alias("group")).where(
-        F.col("k") == 1
-    ).join(F.broadcast(index), "group").select("username", "group", F.col("idx").cast("double").alias("label"))
-    data = features.join(single, "username", "left").withColumn(
-        "split",
-        F.when(F.col("label").isNull(), "unlabeled").when(_holdout(F.col("username"), holdout, seed), "test").otherwise("train"),
+    single = members.groupBy("username").agg(F.count(F.lit(1)).alias("k"), F.first("group").alias("own")).where("k = 1").select("username", "own")
+    known = members.where(~_holdout(F.col("username"), holdout, seed)).select("username", "group")
+    split = F.when(F.col("own").isNull(), "unlabeled").when(_holdout(F.col("username"), holdout, seed), "test").otherwise("train")
+    candidates = VectorAssembler(inputCols=["share", "lift", "size"], outputCol="features").transform(candidate_groups(log, known))
+    candidates = cut_lineage(candidates.join(single, "username", "left").withColumns(
+        {"split": split, "label": (F.col("own") == F.col("group")).cast("double")}
+    ))
+    train = candidates.where("split = 'train'")
+    users = vertices(log).withColumnRenamed("id", "username").join(single, "username", "left").withColumn("split", split)
+    largest = known.groupBy("group").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.min(F.struct((-F.col("n")).alias("n"), "group")).alias("first"), F.sum("n").alias("members")
+    )
+    best = candidates.select("username", F.lit(None).cast("string").alias("group"), F.lit(0.0).alias("p")).limit(0)
+    if not train.isEmpty():
+        # The tolerance ends the fit; the number of steps is only a guard against a fault.
+        model = LogisticRegression(maxIter=1000, tol=1e-6, regParam=1e-4).fit(train)
+        best = model.transform(candidates).select("username", "group", vector_to_array("probability")[1].alias("p"))
+    best = best.groupBy("username").agg(F.min(F.struct((-F.col("p")).alias("p"), "group")).alias("best"))
+    return users.join(best, "username", "left").join(F.broadcast(largest)).select(
+        "username", F.col("own").alias("group"), F.coalesce("best.group", "first.group").alias("predicted_group"),
+        F.coalesce(-F.col("best.p"), -F.col("first.n") / F.col("members")).alias("probability"), "split",
     )
-    data = data.persist()
-    train = data.where(F.col("split") == "train")
-    model = LogisticRegression(maxIter=40, regParam=0.01, family="multinomial").fit(train)
-    scored = cut_lineage(model.transform(data))
-    data.unpersist()
-    probs = vector_to_array("probability")
-    out = scored.select(
-        "username", "group", "split", F.col("prediction").cast("int").alias("idx"), F.array_max(probs).alias("probability")
-    ).join(F.broadcast(index.withColumnRenamed("group", "predicted_group")), "idx")
-    return out.select("username", "group", "predicted_group", "probability", "split")
 
 
 def daily_group_counts(log: DataFrame, directory: DataFrame) -> DataFrame:

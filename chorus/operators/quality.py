@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus.functions import calendar_date, is_username, normalized_name
+from chorus.session import cut_lineage
 
 LOG_STATUSES = ["no_sender", "bad_sender", "bad_receiver", "bad_date", "long_message", "ok"]
 
@@ -82,25 +83,19 @@ def duplicate_id_report(log: DataFrame) -> DataFrame:
     )
 
 
-def late_row_report(log: DataFrame, blocks: int = 65536) -> DataFrame:
+def late_row_report(log: DataFrame) -> DataFrame:
     """Rows dated before the latest date seen at a smaller id, counted by days late.
 
     The running maximum over id order is computed as a two-level prefix scan: ids are
-    cut into at most ``blocks`` contiguous ranges; a window inside each range gives
-    the maximum over earlier ids of the same range, and a window over the per-range
-    maxima (one row per range) gives the maximum of all earlier ranges.  No task sees
-    more than one id range.
+    range-partitioned into blocks of similar numbers of ids, wherever the ids lie; a window
+    inside each block gives the maximum over its earlier ids, and a window over the
+    per-block maxima (one row per block) gives the maximum of all earlier blocks.
     """
     dated = log.select("id", calendar_date("date").alias("d")).where(F.col("d").isNotNull())
     per_row = dated.groupBy("id", "d").agg(F.count(F.lit(1)).alias("n"))
     per_id = per_row.groupBy("id").agg(F.max("d").alias("dmax"))
-    bounds = per_id.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return log.sparkSession.createDataFrame([], "lateness_days int, rows bigint")
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // blocks))
-    block = F.floor((F.col("id") - F.lit(lo)) / F.lit(width)).cast("long")
-    per_id = per_id.withColumn("block", block)
+    # Materialized, so the blocks stay the same if a task is recomputed.
+    per_id = cut_lineage(per_id.repartitionByRange("id").withColumn("block", F.spark_partition_id()))
     inside = Window.partitionBy("block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     per_id = per_id.withColumn("prior_in_block", F.max("dmax").over(inside))
     block_max = per_id.groupBy("block").agg(F.max("dmax").alias("bmax"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from chorus.functions import calendar_date, ratio_half_up, week_start
 from chorus.operators.activity import count_by_sender, group_order, member_message_counts, sort_by_group
-from chorus.operators.joins import BROADCAST_MAX_ROWS
 from chorus.operators.ranking import dense_rank_desc
 
 
@@ -67,11 +66,13 @@ def group_activity_summary(log: DataFrame, directory: DataFrame) -> DataFrame:
 def messages_per_user_rollup(log: DataFrame, directory: DataFrame) -> DataFrame:
     """The group report with totals per group plus one grand-total row (level 'all')."""
     mc = member_message_counts(log, directory)
-    rolled = mc.rollup("group").agg(
-        F.count(F.lit(1)).alias("member_rows"),
-        F.sum("count").alias("messages"),
-        F.grouping("group").alias("_total"),
+    groups = mc.groupBy("group").agg(F.count(F.lit(1)).alias("member_rows"), F.sum("count").alias("messages"), F.lit(0).alias("_total"))
+    # A total over no groups is still a row, so an empty directory has its 'all' row too.
+    total = groups.agg(
+        F.lit(None).cast("string").alias("group"), F.coalesce(F.sum("member_rows"), F.lit(0)).alias("member_rows"),
+        F.coalesce(F.sum("messages"), F.lit(0)).alias("messages"), F.lit(1).alias("_total"),
     )
+    rolled = groups.unionByName(total)
     return rolled.select(
         F.when(F.col("_total") == 1, "all").otherwise("group").alias("level"),
         "group",
@@ -307,15 +308,14 @@ def _group_sizes(directory: DataFrame) -> DataFrame:
     return directory.groupBy("group").agg(F.count(F.lit(1)).alias("member_rows"))
 
 
-def messages_per_user_by_period(log: DataFrame, directory: DataFrame, period, name: str,
-                                max_groups: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def messages_per_user_by_period(log: DataFrame, directory: DataFrame, period, name: str, slots: int = 16) -> DataFrame:
     """The group report for every pair of a directory group and a period of the log.
 
-    ``period`` maps a log row to its period (null rows are left out).  The output is
-    by definition the full group-by-period grid.  The group list (one row per
-    directory label, at most ``max_groups``, checked) enters as a scalar-subquery
-    array, and each distinct period row expands into one row per group, so the
-    periods stay distributed and no join builds the grid.
+    ``period`` maps a log row to its period (null rows are left out).  The output is by
+    definition the full group-by-period grid.  Groups hash into rows of slots and periods
+    into columns of slots; each group is repeated over the columns and each period over the
+    rows, and an equi-join on both slots then meets every pair once, spread over
+    ``slots * slots`` keys whatever the number of groups and periods.
     """
     rows = log.select("sender", period.alias(name)).where(F.col(name).isNotNull())
     per_sender = rows.groupBy("sender", name).agg(F.count(F.lit(1)).alias("n"))
@@ -325,20 +325,10 @@ def messages_per_user_by_period(log: DataFrame, directory: DataFrame, period, na
         .groupBy("group", name)
         .agg(F.sum("n").alias("messages"))
     )
-    sizes = _group_sizes(directory)
-    periods = rows.select(name).distinct()
-    if sizes.limit(max_groups + 1).count() <= max_groups:
-        group_list = sizes.select(F.collect_list(F.struct("group", "member_rows"))).scalar()
-        grid = periods.select(name, F.explode(group_list).alias("g")).select(
-            F.col("g.group").alias("group"), name, F.col("g.member_rows").alias("member_rows")
-        )
-    elif periods.limit(max_groups + 1).count() <= max_groups:
-        # Many groups but few periods: the period list travels instead, and each group
-        # row expands into one row per period.
-        period_list = periods.select(F.collect_list(name)).scalar()
-        grid = sizes.select("group", F.explode(period_list).alias(name), "member_rows")
-    else:
-        raise ValueError(f"more than {max_groups} groups and periods: the grid exceeds {max_groups ** 2} rows")
+    every = F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))
+    sizes = _group_sizes(directory).withColumns({"_row": F.pmod(F.hash("group"), F.lit(slots)), "_column": every})
+    periods = rows.select(name).distinct().withColumns({"_column": F.pmod(F.hash(name), F.lit(slots)), "_row": every})
+    grid = sizes.join(periods, ["_row", "_column"]).select("group", name, "member_rows")
     joined = grid.join(
         sums.select(F.col("group").alias("s_group"), F.col(name).alias("s_period"), "messages"),
         F.col("group").eqNullSafe(F.col("s_group")) & (F.col(name) == F.col("s_period")),

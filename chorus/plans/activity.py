@@ -62,7 +62,8 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
 def except_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct directory usernames that never appear as a log sender (null equal to null)."""
     usernames = group_directory(spark, folder).select("username")
-    senders = message_log(spark, folder).select(F.col("sender").alias("username"))
+    # Distinct first: each task sends a sender once, however many rows they wrote.
+    senders = message_log(spark, folder).select(F.col("sender").alias("username")).distinct()
     return usernames.subtract(senders)
 
 

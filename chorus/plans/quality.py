@@ -99,7 +99,8 @@ def validate_log_rows(spark: SparkSession, folder: str, out: str | None = None)
     out = out or new_path(spark, "validated_log")
     tagged = ops.log_row_status(message_log(spark, folder))
     tagged.write.mode("errorifexists").partitionBy("status").parquet(out)
-    return ops.count_by_status(spark.read.parquet(out).select("status"))
+    # An empty log leaves no file to take a schema from.
+    return ops.count_by_status(spark.read.schema(tagged.schema).parquet(out).select("status"))
 
 
 def validate_directory(spark: SparkSession, folder: str) -> DataFrame:

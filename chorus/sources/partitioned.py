@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chorus.functions import calendar_date
-from chorus.schemas import LOG_COLUMNS
+from chorus.schemas import LOG_COLUMNS, LOG_SCHEMA
 
 
 def with_day(log: DataFrame) -> DataFrame:
@@ -35,4 +36,5 @@ def write_log_by_day(log: DataFrame, path: str) -> None:
 
 def read_log_by_day(spark: SparkSession, path: str) -> DataFrame:
     """The partitioned log read back with its five columns and ``day`` as a date."""
-    return spark.read.parquet(path).select(*LOG_COLUMNS, F.col("day").cast("date").alias("day"))
+    stored = spark.read.schema(StructType([*LOG_SCHEMA, StructField("day", StringType())])).parquet(path)
+    return stored.select(*LOG_COLUMNS, F.col("day").cast("date").alias("day"))

@@ -181,7 +181,9 @@ def daily_counts_with_watermark(stream: DataFrame, directory: DataFrame, out: st
     Event time is the row's valid date; rows arriving more than ``lateness`` behind
     the latest day seen are dropped, and a closed day is appended exactly once.
     """
-    timed = stream.select("id", "sender", calendar_date("date").cast("timestamp").alias("event_time")).where(
+    # Days are UTC midnights throughout, whatever the session's time zone.
+    midnight = F.timestamp_seconds(F.unix_date(calendar_date("date")).cast("long") * 86400)
+    timed = stream.select("id", "sender", midnight.alias("event_time")).where(
         F.col("event_time").isNotNull()
     )
     joined = broadcast_or_salted_join(timed.withWatermark("event_time", lateness), memberships(directory), "sender", "username")
@@ -189,7 +191,7 @@ def daily_counts_with_watermark(stream: DataFrame, directory: DataFrame, out: st
         joined
         .groupBy(F.window("event_time", "1 day"), "group")
         .agg(F.count(F.lit(1)).alias("messages"))
-        .select("group", F.col("window.start").cast("date").alias("day"), "messages")
+        .select("group", F.date_from_unix_date((F.unix_seconds("window.start") / 86400).cast("int")).alias("day"), "messages")
     )
     return (
         counted.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)

@@ -141,3 +141,12 @@ def test_keyed_merge_rewrites_only_touched_blocks_and_is_idempotent(spark, tmp_p
         got = sorted(map(tuple, read_keyed_table(spark, path).collect()), key=repr)
         assert got == sorted([(5, "a", "x", "d2", "newer"), (7, None, None, None, None), (25, "u", "u", "d", "far")], key=repr)
     assert sorted(os.listdir(tmp_path / "keyed" / "id_block=2")) == far_before
+
+
+def test_log_lines_keep_inner_carriage_returns_and_spaces(spark, tmp_path):
+    from chorus.sources.csv_files import read_log_files
+
+    # Made-up lines with stray carriage returns.
+    (tmp_path / "part-0").write_bytes(b"1,a,b,2021-01-01,one\rtwo\r\n  \n\r\n\n2,a,,null,\"x,y\r\r\n")
+    got = [tuple(r) for r in read_log_files(spark, str(tmp_path)).collect()]
+    assert got == [("1", "a", "b", "2021-01-01", "one\rtwo"), ("  ", None, None, None, None), ("2", "a", None, "null", '"x')]

@@ -17,7 +17,7 @@ def test_late_rows_match_with_many_small_blocks(spark, odd):
     from chorus.operators.quality import late_row_report
     from chorus.sources.tables import message_log
 
-    assert_rows_equal(late_row_report(message_log(spark, odd), blocks=37), plans.LATE_ROW_REPORT_SQL, odd)
+    assert_rows_equal(late_row_report(message_log(spark, odd)), plans.LATE_ROW_REPORT_SQL, odd)
 
 
 def test_validated_log_partitions(spark, odd, tmp_path):
@@ -64,7 +64,11 @@ def test_late_rows_and_duplicate_ids_on_made_up_rows(spark):
             (3, "a", "b", "2021-01-05", "x"), (3, "a", "b", "2021-01-05", "x"), (4, "a", "b", "bad", "x"),
             (5, "a", "b", "2021-01-12", "x"), (6, None, None, None, None), (6, None, None, None, None)]
     df = spark.createDataFrame(rows, LOG)
-    late = {r["lateness_days"]: r["rows"] for r in late_row_report(df, blocks=2).collect()}
+    late = {r["lateness_days"]: r["rows"] for r in late_row_report(df).collect()}
     assert late == {2: 1, 7: 2}
+    # One stray id far away leaves the other ids spread over the blocks as before.
+    stray = spark.createDataFrame([(2**60, "a", "b", "2021-01-01", "x")], LOG)
+    late = {r["lateness_days"]: r["rows"] for r in late_row_report(df.union(stray)).collect()}
+    assert late == {2: 1, 7: 2, 11: 1}
     dup = {r["id"]: (r["rows"], r["distinct_rows"], r["conflict"]) for r in duplicate_id_report(df).collect()}
     assert dup == {2: (2, 2, True), 3: (2, 1, False), 6: (2, 1, False)}

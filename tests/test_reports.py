@@ -67,11 +67,8 @@ def test_period_grid_is_the_same_whichever_side_is_listed(spark):
     log = spark.createDataFrame(
         [(i, f"u{(i * 7) % 95}", "x", dates[i % 4], "m") for i in range(200)],
         "id long, sender string, receiver string, date string, message string")
-    by_groups = reports.messages_per_user_by_period(log, directory, F.col("date"), "date")
-    # 31 groups and 3 date texts: a bound of 10 lists the dates instead of the groups.
-    by_periods = reports.messages_per_user_by_period(log, directory, F.col("date"), "date", max_groups=10)
-    want = sorted(map(tuple, by_groups.collect()), key=repr)
+    whole = reports.messages_per_user_by_period(log, directory, F.col("date"), "date")
+    one_key = reports.messages_per_user_by_period(log, directory, F.col("date"), "date", slots=1)
+    want = sorted(map(tuple, one_key.collect()), key=repr)
     assert len(want) == 31 * 3
-    assert sorted(map(tuple, by_periods.collect()), key=repr) == want
-    with pytest.raises(ValueError):
-        reports.messages_per_user_by_period(log, directory, F.col("date"), "date", max_groups=2)
+    assert sorted(map(tuple, whole.collect()), key=repr) == want
