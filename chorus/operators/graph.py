@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chorus.session import cut_lineage
+from chorus.session import cut_lineage, stored
 
 # Iterations between checkpoints; analysis time grows with lineage depth, so keep it short.
 CHECKPOINT_EVERY = 2
@@ -221,7 +221,7 @@ def label_propagation(log: DataFrame, seed: int = 1) -> DataFrame:
     e = weighted_edges(log).where(F.col("src") != F.col("dst"))
     both = e.select("src", "dst", "weight").union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     edges = keyed_by(both.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "src").persist()
-    labels = cut_lineage(vertices(log).select("id", F.col("id").alias("label")))
+    labels = stored(vertices(log).select("id", F.col("id").alias("label")))
     step = 0
     while True:
         step += 1
@@ -235,7 +235,7 @@ def label_propagation(log: DataFrame, seed: int = 1) -> DataFrame:
         gain = -F.col("best.nw") - F.col("own_w")
         wants = F.coalesce((gain > 0) | ((gain == 0) & (F.col("best.label") < F.col("own"))), F.lit(False))
         turn = F.pmod(F.xxhash64("id", F.lit(seed), F.lit(step)), F.lit(2)) == 0
-        updated = cut_lineage(votes.select("id", F.when(wants & turn, F.col("best.label")).otherwise(F.col("own")).alias("label"), wants.alias("wants")))
+        updated = stored(votes.select("id", F.when(wants & turn, F.col("best.label")).otherwise(F.col("own")).alias("label"), wants.alias("wants")))
         labels = updated.select("id", "label")
         if updated.where("wants").isEmpty():
             break

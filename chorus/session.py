@@ -93,3 +93,15 @@ def cut_lineage(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df):
+    """Write ``df`` as a table in the shared folder and return a frame reading it back.
+
+    Like ``cut_lineage``, for loops of many rounds: a checkpoint keeps the size that was
+    estimated for its plan, which multiplies with every join of every round, while a table
+    has the size of its files.
+    """
+    path = new_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

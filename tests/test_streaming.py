@@ -1,5 +1,7 @@
 import datetime
 
+import pytest
+
 from chorus.streaming import jobs
 
 SCHEMA = "id long, sender string, receiver string, date string, message string"
@@ -9,7 +11,15 @@ def day(n):
     return (datetime.date(2021, 1, 1) + datetime.timedelta(days=n - 1)).isoformat()
 
 
-def test_watermark_drops_rows_later_than_the_allowed_lateness(spark, tmp_path):
+@pytest.fixture(params=["UTC", "America/New_York", "Asia/Tokyo"])
+def time_zone(request, spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_watermark_drops_rows_later_than_the_allowed_lateness(spark, tmp_path, time_zone):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     directory = spark.createDataFrame([("g", "a"), ("h", "a"), ("g", "b")], "group string, username string")
     waves = [
