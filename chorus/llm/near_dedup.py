@@ -216,7 +216,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, shingl
     links = cut_lineage(map_batches(compared, verify, "sender long, receiver long"))
     groups = connected_components(links).select(F.col("username").alias("row"), F.col("component"))
     named = texts.select("same", "row", "least", "copies").join(groups, "row", "left").withColumn("component", F.coalesce("component", "row"))
-    classes = named.groupBy("component").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_size"))
+    # Cut off, so the join below deals both sides anew and a very large class can be split.
+    classes = cut_lineage(named.groupBy("component").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_size")))
     named = named.select("same", "component").join(classes, "component").select("same", "class_id", "class_size")
     return signed.select("doc_id", "same").join(named, "same", "left").select(
         "doc_id", F.when(F.col("same").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
