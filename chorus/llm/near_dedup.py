@@ -192,9 +192,13 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, shingl
     )
     texts.select("same", "first.*", "least", "copies").write.parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts")
-    keys = texts.select("row", F.explode("bands").alias("key"))
+    keys = texts.select("row", F.posexplode("bands").alias("band", "key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    keys.join(shared, "key").join(texts.select("row", "marks"), "row").select("key", "row", "marks").write.parquet(f"{path}/buckets")
+    # Marks start behind the shared band, so each band sorts a large bucket by other slots:
+    # partners that one order parts are next to each other in most of the others.
+    behind = f"(band + 1) * {BAND_SLOTS}"
+    turned = F.expr(f"concat(substring(marks, {behind} + 1), substring(marks, 1, {behind}))").alias("marks")
+    keys.join(shared, "key").join(texts.select("row", "marks"), "row").select("key", "row", turned).write.parquet(f"{path}/buckets")
     # Range partitions may cut a bucket, so a very common band is spread over many tasks;
     # sorting by signature puts the likeliest partners next to each other.
     buckets = spark.read.parquet(f"{path}/buckets").repartitionByRange("key", "marks", "row").sortWithinPartitions("key", "marks", "row")
