@@ -84,59 +84,55 @@ def predict_member_group(log: DataFrame, directory: DataFrame, holdout: float =
 
 
 def daily_group_counts(log: DataFrame, directory: DataFrame) -> DataFrame:
-    """Messages per (group, valid day), each row once per group of its sender, zero days filled in."""
+    """Messages per (group, valid day) with any, each row once per group of its sender."""
     per_day = (
         log.select("sender", calendar_date("date").alias("day"))
         .where(F.col("day").isNotNull())
         .groupBy("sender", "day").agg(F.count(F.lit(1)).alias("n"))
     )
-    counts = memberships(directory).join(per_day, F.col("username") == F.col("sender")).groupBy("group", "day").agg(
+    return memberships(directory).join(per_day, F.col("username") == F.col("sender")).groupBy("group", "day").agg(
         F.sum("n").alias("messages")
     )
-    span = per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return counts.select("group", "day", F.col("messages").cast("double"))
-    groups = memberships(directory).select("group").distinct()
-    days = groups.select("group", F.explode(F.sequence(F.lit(span["lo"]), F.lit(span["hi"]))).alias("day"))
-    return days.join(
-        counts.withColumnRenamed("group", "c_group").withColumnRenamed("day", "c_day"),
-        F.col("group").eqNullSafe(F.col("c_group")) & (F.col("day") == F.col("c_day")),
-        "left",
-    ).select("group", "day", F.coalesce("messages", F.lit(0)).cast("double").alias("messages"))
 
 
 def forecast_daily_messages(log: DataFrame, directory: DataFrame, horizon: int = 14) -> DataFrame:
     """Forecast each group's daily messages for ``horizon`` days after the last log day.
 
-    Model per group: a least-squares linear trend over day number plus a mean
-    day-of-week offset of the residuals, both computed as grouped sums; forecasts
-    are clipped at zero.
+    Model per group: a least-squares linear trend over the days of the log plus the mean
+    residual of each day of the week; forecasts are clipped at zero.  Days without messages
+    count as zero, but need no rows: they add nothing to sums of messages, and the other
+    sums depend on the log's first and last day only.  A log without a valid day gives no rows.
     """
-    series = daily_group_counts(log, directory).withColumn("t", F.datediff("day", F.lit("1970-01-01")).cast("double"))
-    fit = series.groupBy("group").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("messages").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("messages")).alias("sty"),
-        F.max("day").alias("last_day"),
+    daily = daily_group_counts(log, directory)
+    first, last = log.select(calendar_date("date").alias("day")).agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return daily.select("group", F.col("day").alias("date"), F.col("messages").cast("double").alias("forecast_messages"))
+    days = (last - first).days + 1
+    # Time runs from the middle of the log, so that it sums to zero over all days.
+    middle = (days - 1) / 2
+    offset = F.datediff("day", F.lit(first))
+    # A row without messages for every group, so that silent groups get a forecast too.
+    silent = memberships(directory).select("group", F.lit(first).alias("day"), F.lit(0).cast("long").alias("messages")).distinct()
+    fit = daily.unionByName(silent).groupBy("group").agg(
+        (F.sum("messages") / days).alias("level"),
+        (F.sum(F.col("messages") * (offset - middle)) / max(1.0, days * (days**2 - 1) / 12)).alias("slope"),
+        *[F.sum(F.when(offset % 7 == k, F.col("messages")).otherwise(0)).alias(f"weekday_{k}") for k in range(7)],
     )
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
-    fit = fit.select("group", "last_day", slope.alias("b"), "n", "st", "sy")
-    fit = fit.withColumn("a", (F.col("sy") - F.col("b") * F.col("st")) / F.col("n")).select("group", "last_day", "a", "b")
-    key = F.col("group").eqNullSafe(F.col("f_group"))
-    resid = series.join(fit.withColumnRenamed("group", "f_group"), key).select(
-        "group", F.dayofweek("day").alias("dow"), (F.col("messages") - F.col("a") - F.col("b") * F.col("t")).alias("r")
-    )
-    weekly = resid.groupBy("group", "dow").agg(F.avg("r").alias("s"))
-    future = fit.select(
-        "group", "a", "b", F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("date")
-    ).withColumn("t", F.datediff("date", F.lit("1970-01-01")).cast("double")).withColumn("dow", F.dayofweek("date"))
-    joined = future.join(
-        weekly.withColumnRenamed("group", "w_group").withColumnRenamed("dow", "w_dow"),
-        F.col("group").eqNullSafe(F.col("w_group")) & (F.col("dow") == F.col("w_dow")),
-        "left",
-    )
-    value = F.col("a") + F.col("b") * F.col("t") + F.coalesce("s", F.lit(0.0))
-    return joined.select("group", "date", F.greatest(value, F.lit(0.0)).alias("forecast_messages"))
+
+    def value(day: int):
+        """The forecast for the ``day``-th day from the log's first."""
+        k = day % 7
+        same = (days - k + 6) // 7
+        if not same:
+            return F.col("level") + F.col("slope") * (day - middle)
+        # Trend from the mean day of this weekday in the log, on top of that weekday's mean.
+        return F.col(f"weekday_{k}") / same + F.col("slope") * (day - k - 7 * (same - 1) / 2)
+
+    future = [
+        F.struct(F.date_add(F.lit(first), day).alias("date"), F.greatest(value(day), F.lit(0.0)).alias("forecast_messages"))
+        for day in range(days, days + horizon)
+    ]
+    return fit.select("group", F.inline(F.array(*future)))
 
 
 SEGMENT_NAMES = ["quiet", "casual", "regular", "heavy", "very_heavy", "top"]

@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chorus.functions import calendar_date, ratio_half_up
 from chorus.operators.activity import count_by_sender, group_order
-from chorus.operators.joins import broadcast_or_salted_join
 from chorus.operators.reports import memberships
 from chorus.schemas import LOG_SCHEMA
 from chorus.sources import versioned
@@ -81,15 +80,23 @@ def current_report(spark: SparkSession, table: str) -> DataFrame:
 def unknown_sender_alerts(stream: DataFrame, directory: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Append every row whose sender is null, empty or no directory username to a Parquet table.
 
-    The file sink's commit log makes each row land exactly once across restarts.
+    Each batch checks its distinct senders against the directory, so a very active sender
+    is looked up once, and writes its alerts to ``out/batch=<id>``, replaced on a replay.
     """
-    usernames = directory.select(F.col("username").alias("known")).where(F.col("known").isNotNull()).distinct()
-    alerts = broadcast_or_salted_join(stream, usernames, "sender", "known", "left_anti", extra=F.col("sender") != "")
-    return (
-        alerts.select("id", "sender", "receiver", "date")
-        .writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(availableNow=True).start()
-    )
+    usernames = directory.select(F.col("username").alias("known")).where(F.col("known").isNotNull())
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        senders = batch.select(F.col("sender").alias("unknown")).distinct()
+        unknown = senders.join(usernames, (F.col("unknown") == F.col("known")) & (F.col("unknown") != ""), "left_anti")
+        alerts = batch.join(unknown, F.col("sender").eqNullSafe(F.col("unknown")), "left_semi")
+        alerts.select("id", "sender", "receiver", "date").write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
+
+    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """All alerts written so far."""
+    return spark.read.parquet(out).select("id", "sender", "receiver", "date")
 
 
 # --- export file ingestion ----------------------------------------------------------
@@ -130,6 +137,8 @@ def ingest_export_files(files: DataFrame, log_table: str, quarantine: str, check
 # --- keyed per-sender counts ----------------------------------------------------------
 
 SENDER_COUNTS_SCHEMA = "sender string, messages bigint, last_date date"
+# Batches between two folded copies of the table, so a read opens at most so many folders.
+FOLD_EVERY = 20
 
 
 def member_count_upsert(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
@@ -141,17 +150,20 @@ def member_count_upsert(stream: DataFrame, table: str, checkpoint: str) -> Strea
     mode; partial aggregation before the shuffle absorbs a very active sender).
     Those rows are written as ``table/batch=<id>``, replaced if the batch is replayed,
     so a restart neither repeats nor skips a batch.  A batch costs what it changes,
-    not the size of the table; ``current_sender_counts`` reads the latest row per
-    sender with one partial aggregate over the changed rows.
+    not the size of the table; every ``FOLD_EVERY`` batches the latest rows are folded
+    into ``table/base=<id>``, and ``current_sender_counts`` reads on from there.
     """
     totals = stream.where(F.col("sender").isNotNull()).groupBy("sender").agg(
         F.count(F.lit(1)).alias("messages"), F.max(calendar_date("date")).alias("last_date")
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.select("sender", F.col("messages").cast("long"), "last_date").write.mode("overwrite").parquet(
-            f"{table.rstrip('/')}/batch={batch_id}"
-        )
+        root = table.rstrip("/")
+        batch.select("sender", F.col("messages").cast("long"), "last_date", F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
+            "overwrite"
+        ).parquet(f"{root}/batch={batch_id}")
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            _latest_counts(stream.sparkSession, root, batch_id).write.mode("overwrite").parquet(f"{root}/base={batch_id}")
 
     return (
         totals.writeStream.outputMode("update").foreachBatch(apply)
@@ -159,17 +171,29 @@ def member_count_upsert(stream: DataFrame, table: str, checkpoint: str) -> Strea
     )
 
 
+def _count_folders(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """The newest folded copy (older than batch ``before``) and the batches after it."""
+    bases = [b for b in versioned.completed_folders(spark, root, "base=") if before is None or b < before]
+    folded = bases[-1] if bases else -1
+    later = [f"{root}/batch={b}" for b in versioned.completed_folders(spark, root, "batch=") if b > folded]
+    return ([f"{root}/base={folded}"] if bases else []) + later
+
+
+def _latest_counts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """Per sender, the row of the latest batch that changed it, with that batch's id."""
+    schema = SENDER_COUNTS_SCHEMA + ", batch_id bigint"
+    folders = _count_folders(spark, root, before)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    latest = spark.read.schema(schema).parquet(*folders).groupBy("sender").agg(
+        F.max_by(F.struct("messages", "last_date", "batch_id"), "batch_id").alias("r")
+    )
+    return latest.select("sender", "r.*")
+
+
 def current_sender_counts(spark: SparkSession, table: str) -> DataFrame:
     """The per-sender table: for each sender, its row from the latest completed batch."""
-    root = table.rstrip("/")
-    batches = versioned.completed_folders(spark, table, "batch=")
-    if not batches:
-        return spark.createDataFrame([], SENDER_COUNTS_SCHEMA)
-    rows = spark.read.schema(SENDER_COUNTS_SCHEMA + ", batch long").option("basePath", root).parquet(
-        *[f"{root}/batch={b}" for b in batches]
-    )
-    latest = rows.groupBy("sender").agg(F.max_by(F.struct("messages", "last_date"), "batch").alias("r"))
-    return latest.select("sender", "r.messages", "r.last_date")
+    return _latest_counts(spark, table.rstrip("/")).drop("batch_id")
 
 
 # --- daily counts with a watermark -----------------------------------------------------
@@ -186,11 +210,12 @@ def daily_counts_with_watermark(stream: DataFrame, directory: DataFrame, out: st
     timed = stream.select("id", "sender", midnight.alias("event_time")).where(
         F.col("event_time").isNotNull()
     )
-    joined = broadcast_or_salted_join(timed.withWatermark("event_time", lateness), memberships(directory), "sender", "username")
+    # One row per sender and day meets the directory, however many messages they wrote.
+    per_sender = timed.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 day"), "sender").agg(F.count(F.lit(1)).alias("n"))
     counted = (
-        joined
-        .groupBy(F.window("event_time", "1 day"), "group")
-        .agg(F.count(F.lit(1)).alias("messages"))
+        per_sender.join(memberships(directory), F.col("sender") == F.col("username"))
+        .groupBy("window", "group")
+        .agg(F.sum("n").alias("messages"))
         .select("group", F.date_from_unix_date((F.unix_seconds("window.start") / 86400).cast("int")).alias("day"), "messages")
     )
     return (

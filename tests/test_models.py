@@ -49,6 +49,27 @@ def test_forecast_recovers_trend_and_weekday_pattern(spark):
         assert abs(value - truth) < 1.5, (day, value, truth)
 
 
+def test_forecast_equals_a_fit_over_every_day(spark):
+    """Two messages years apart and some gaps: the sums in closed form match a plain fit."""
+    import datetime
+
+    import numpy as np
+
+    start, counts = datetime.date(2021, 1, 6), {0: 3, 1: 1, 5: 7, 12: 2, 900: 40}
+    rows = [(i, "a", "b", (start + datetime.timedelta(days=d)).isoformat(), "m") for d, n in counts.items() for i in range(n)]
+    directory = spark.createDataFrame([("g", "a"), ("silent", "z"), (None, "a")], DIRECTORY)
+    got = models.forecast_daily_messages(spark.createDataFrame(rows, SCHEMA), directory, 9).collect()
+    days = np.arange(901)
+    y = np.array([counts.get(int(d), 0) for d in days])
+    slope, level = np.polyfit(days, y, 1)
+    rest = y - level - slope * days
+    for r in got:
+        d = (r["date"] - start).days
+        want = max(0.0, level + slope * d + rest[days % 7 == d % 7].mean()) if r["group"] != "silent" else 0.0
+        assert abs(r["forecast_messages"] - want) < 1e-9
+    assert len(got) == 27
+
+
 def test_clusters_separate_made_up_heavy_and_light_senders(spark):
     rows, i = [], 0
     for u in range(30):
@@ -87,9 +108,8 @@ def test_forecast_beats_recent_mean_on_held_out_days(spark, sf001):
              for r in models.daily_group_counts(log, directory).where(F.col("day") > F.lit(cut)).collect()}
     forecast = {(r["group"], r["date"]): r["forecast_messages"] for r in models.forecast_daily_messages(train, directory, 14).collect()}
     recent = models.daily_group_counts(train, directory).where(F.col("day") > F.lit(cut - datetime.timedelta(days=28)))
-    naive = {r["group"]: r["m"] for r in recent.groupBy("group").agg(F.avg("messages").alias("m")).collect()}
-    keys = [k for k in truth if k in forecast]
-    assert len(keys) >= 0.9 * len(truth)
-    model_error = sum(abs(forecast[k] - truth[k]) for k in keys) / len(keys)
-    naive_error = sum(abs(naive.get(k[0], 0.0) - truth[k]) for k in keys) / len(keys)
+    naive = {r["group"]: r["m"] for r in recent.groupBy("group").agg((F.sum("messages") / 28).alias("m")).collect()}
+    assert set(truth) <= set(forecast)
+    model_error = sum(abs(value - truth.get(k, 0)) for k, value in forecast.items()) / len(forecast)
+    naive_error = sum(abs(naive.get(k[0], 0.0) - truth.get(k, 0)) for k in forecast) / len(forecast)
     assert model_error <= naive_error

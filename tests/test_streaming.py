@@ -79,7 +79,7 @@ def test_replayed_batches_are_counted_once(spark, tmp_path):
     before = (
         [tuple(r) for r in jobs.current_report(spark, report_table).collect()],
         sorted(map(tuple, jobs.current_sender_counts(spark, counts_table).collect())),
-        spark.read.parquet(alerts).count(),
+        jobs.read_alerts(spark, alerts).count(),
     )
     assert before[0] == [("g", 15.0), ("h", 12.0)]
     b_day = datetime.date(2021, 1, 3)
@@ -91,20 +91,28 @@ def test_replayed_batches_are_counted_once(spark, tmp_path):
     after = (
         [tuple(r) for r in jobs.current_report(spark, report_table).collect()],
         sorted(map(tuple, jobs.current_sender_counts(spark, counts_table).collect())),
-        spark.read.parquet(alerts).count(),
+        jobs.read_alerts(spark, alerts).count(),
     )
     assert after == before
 
 
-def test_salted_join_matches_plain_join_for_a_hot_key(spark):
-    from chorus.operators.joins import salted_join
+def test_alerts_with_one_sender_holding_a_third_of_the_rows(spark, tmp_path):
+    rows = [(i, "hot" if i % 3 == 0 else f"u{i % 11}", "x", "d", "m") for i in range(600)] + [(1000, None, "x", "d", "m"), (1001, "", "x", "d", "m")]
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    spark.createDataFrame(rows, SCHEMA).repartition(4).write.parquet(landing)
+    directory = spark.createDataFrame([("g", f"u{i}") for i in range(10)] + [("g", ""), ("g", None), ("h", "u1")], "group string, username string")
+    jobs.run_available(jobs.unknown_sender_alerts(jobs.read_log_stream(spark, landing, 2), directory, out, ckpt))
+    got = sorted(r["id"] for r in jobs.read_alerts(spark, out).collect())
+    assert got == sorted(r[0] for r in rows if r[1] in ("hot", "u10", None, ""))
+
 
-    rows = [(i, "hot" if i % 3 == 0 else f"u{i % 11}") for i in range(600)] + [(1000, None), (1001, "")]
-    big = spark.createDataFrame(rows, "id long, sender string")
-    small = spark.createDataFrame([("hot", "g"), ("hot", "h"), ("u1", "g"), ("", "e")], "username string, group string")
-    plain = sorted(map(tuple, big.join(small, big["sender"] == small["username"]).select("id", "group").collect()))
-    salted = sorted(map(tuple, salted_join(big, small, "sender", "username", salts=7).select("id", "group").collect()))
-    assert salted == plain
-    anti = sorted(r["id"] for r in salted_join(big, small, "sender", "username", "left_anti", salts=5,
-                                              extra=big["sender"] != "").collect())
-    assert anti == sorted(i for i, s in rows if s not in ("hot", "u1"))
+def test_folded_sender_counts_bound_the_folders_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "FOLD_EVERY", 3)
+    landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ckpt")
+    for i in range(8):
+        rows = [(i, "a", "x", day(i + 1), "m"), (i, f"s{i}", "x", "bad", "m")]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    jobs.run_available(jobs.member_count_upsert(jobs.read_log_stream(spark, landing), table, ckpt))
+    assert len(jobs._count_folders(spark, table)) == 3
+    got = {r["sender"]: (r["messages"], r["last_date"]) for r in jobs.current_sender_counts(spark, table).collect()}
+    assert got == {"a": (8, datetime.date(2021, 1, 8)), **{f"s{i}": (1, None) for i in range(8)}}
