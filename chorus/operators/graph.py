@@ -132,6 +132,37 @@ def connected_components(log: DataFrame) -> DataFrame:
     )
 
 
+def contact_clustering(log: DataFrame) -> DataFrame:
+    """[username, contacts, triangles, clustering]: how many of a user's contacts are in contact themselves.
+
+    Every link points to its end with more contacts, so a user's list of outgoing links
+    has at most the square root of twice the number of links, however busy the user is.  The
+    two lists of a link's ends share one user per triangle, and each triangle is found once.
+    """
+    links = cut_lineage(_canonical(log.select(F.col("sender").alias("a"), F.col("receiver").alias("b"))))
+    degrees = cut_lineage(links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("contacts")))
+    ends = links.join(degrees.select(F.col("id").alias("a"), F.struct("contacts", F.col("id").alias("id")).alias("x")), "a").join(
+        degrees.select(F.col("id").alias("b"), F.struct("contacts", F.col("id").alias("id")).alias("y")), "b"
+    )
+    pointed = cut_lineage(ends.select(F.least("x", "y")["id"].alias("src"), F.greatest("x", "y")["id"].alias("dst")))
+    lists = pointed.groupBy("src").agg(F.collect_list("dst").alias("out"))
+    shared = (
+        pointed.join(lists, "src").join(lists.select(F.col("src").alias("dst"), F.col("out").alias("other")), "dst")
+        .select("src", "dst", F.array_intersect("out", "other").alias("third")).where(F.size("third") > 0)
+    )
+    one = F.lit(1).alias("n")
+    corners = F.concat(
+        F.array(F.struct(F.col("src").alias("id"), F.size("third").alias("n")), F.struct(F.col("dst").alias("id"), F.size("third").alias("n"))),
+        F.transform("third", lambda t: F.struct(t.alias("id"), one)),
+    )
+    triangles = shared.select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("triangles"))
+    contacts, found = F.coalesce("contacts", F.lit(0)), F.coalesce("triangles", F.lit(0))
+    return vertices(log).join(degrees, "id", "left").join(triangles, "id", "left").select(
+        F.col("id").alias("username"), contacts.cast("long").alias("contacts"), found.cast("long").alias("triangles"),
+        F.when(contacts > 1, found / (contacts * (contacts - 1) / 2)).alias("clustering"),
+    )
+
+
 def pagerank(log: DataFrame, damping: float = 0.85, tol: float | None = None, max_iter: int | None = None) -> DataFrame:
     """[username, rank]: weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chorus.functions import calendar_date, ratio_half_up, week_start
 from chorus.operators.activity import count_by_sender, group_order, member_message_counts, sort_by_group
 from chorus.operators.ranking import dense_rank_desc
+from chorus.session import cut_lineage
 
 
 def memberships(directory: DataFrame) -> DataFrame:
@@ -568,3 +569,58 @@ def reply_latency_by_group(log: DataFrame, directory: DataFrame) -> DataFrame:
         F.col("median").cast("long").alias("median_latency_days"),
         F.col("max").cast("long").alias("max_latency_days"),
     )
+
+
+def pair_reciprocity_by_group(log: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per sender group: members' ordered correspondent pairs and the share written back to at some time.
+
+    One aggregate per unordered pair tells which directions occur, and each sender's pairs
+    are counted before the directory is joined.
+    """
+    known = log.where(F.col("sender") != F.col("receiver"))
+    upward = F.col("sender") < F.col("receiver")
+    both = known.groupBy(F.least("sender", "receiver").alias("a"), F.greatest("sender", "receiver").alias("b")).agg(
+        F.max(upward).alias("a_wrote"), F.max(~upward).alias("b_wrote")
+    )
+    mutual = (F.col("a_wrote") & F.col("b_wrote")).cast("long")
+    senders = both.select(
+        F.explode(F.array(F.struct(F.col("a").alias("sender"), F.col("a_wrote").alias("wrote")), F.struct(F.col("b").alias("sender"), F.col("b_wrote").alias("wrote")))).alias("s"),
+        mutual.alias("mutual"),
+    ).where("s.wrote")
+    per_sender = senders.groupBy("s.sender").agg(F.count(F.lit(1)).alias("n"), F.sum("mutual").alias("mutual"))
+    found = memberships(directory).join(per_sender, F.col("username") == F.col("sender")).groupBy("group").agg(
+        F.sum("n").alias("pairs"), F.sum("mutual").alias("reciprocated")
+    )
+    return found.withColumn("reciprocated_share", F.col("reciprocated") / F.col("pairs"))
+
+
+def group_keywords(log: DataFrame, directory: DataFrame, top: int = 10) -> DataFrame:
+    """Per group, the ``top`` words most characteristic of its members' messages: [group, rank, word, messages, score].
+
+    The score is the log-likelihood ratio of a word's share of the group's messages against
+    all other messages; only words more frequent inside than outside qualify.  Words are
+    counted per sender before the directory is joined.
+    """
+    words = F.array_distinct(F.transform(F.split("message", r"[^\p{L}\p{Nd}]+"), F.lower))
+    # The empty word stands for the message itself, so one pass counts words and messages.
+    found = F.array_union(F.coalesce(words, F.array().cast("array<string>")), F.array(F.lit("")))
+    per_sender = log.select("sender", F.explode(found).alias("word")).groupBy("sender", "word").agg(F.count(F.lit(1)).alias("k"))
+    per_sender = cut_lineage(per_sender)
+    overall = per_sender.groupBy("word").agg(F.sum("k").alias("all_k"))
+    inside = cut_lineage(
+        memberships(directory).join(per_sender, F.col("username") == F.col("sender")).groupBy("group", "word").agg(F.sum("k").alias("a"))
+    )
+    sizes = inside.where("word = ''").select(F.col("group").alias("of"), F.col("a").alias("n"))
+    total = overall.where("word = ''").select(F.col("all_k").alias("total"))
+    counted = (
+        inside.where("word != ''").join(overall, "word").join(sizes, F.col("group").eqNullSafe(F.col("of"))).join(F.broadcast(total))
+        .select("group", "word", "a", "n", (F.col("all_k") - F.col("a")).alias("b"), (F.col("total") - F.col("n")).alias("m"))
+        .where("m > 0 AND a / n > b / m")
+    )
+    rate = (F.col("a") + F.col("b")) / (F.col("n") + F.col("m"))
+    outside = F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (F.col("m") * rate))).otherwise(0.0)
+    scored = counted.withColumn("score", 2 * (F.col("a") * F.log(F.col("a") / (F.col("n") * rate)) + outside))
+    order = Window.partitionBy("group").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+        "group", "rank", "word", F.col("a").alias("messages"), "score"
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.operators import activity
+from chorus.operators import activity, erasure
 from chorus.operators.merge import merge_into_keyed_table, read_keyed_table, write_keyed_table
 from chorus.session import new_path
 from chorus.sources import csv_files, import_lines as lines, partitioned, versioned
@@ -113,3 +113,12 @@ winners AS (SELECT id, sender, receiver, date, message FROM (
 SELECT * FROM target WHERE id NOT IN (SELECT id FROM winners)
 UNION ALL SELECT * FROM winners
 """
+
+
+def erase_users_from_log(spark: SparkSession, folder: str, usernames: tuple[str, ...] = ("user_3", "user_7")) -> DataFrame:
+    """Store log and directory, erase ``usernames`` from both and return the stored log."""
+    log_table, directory_table = new_path(spark, "stored_log"), new_path(spark, "stored_directory")
+    versioned.write_version(message_log(spark, folder), log_table, 0)
+    versioned.write_version(group_directory(spark, folder), directory_table, 0)
+    erasure.erase_users(spark, log_table, directory_table, usernames)
+    return versioned.read_current(spark, log_table)

@@ -386,3 +386,37 @@ def cross_group_bridges(spark: SparkSession, folder: str) -> DataFrame:
 def reply_latency_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Per sender group: messages, answered, share never answered and reply latency in days."""
     return ops.reply_latency_by_group(*_tables(spark, folder))
+
+
+PAIR_RECIPROCITY_BY_GROUP_SQL = f"""
+WITH {_MEMBERS},
+p AS (SELECT DISTINCT sender, receiver FROM message_log WHERE sender <> receiver)
+SELECT m."group", count(*)::BIGINT AS pairs, count(q.sender)::BIGINT AS reciprocated, count(q.sender) / count(*) AS reciprocated_share
+FROM p JOIN members m ON m.username = p.sender LEFT JOIN p q ON q.sender = p.receiver AND q.receiver = p.sender
+GROUP BY m."group"
+"""
+
+GROUP_KEYWORDS_SQL = rf"""
+WITH {_MEMBERS},
+l AS (SELECT row_number() OVER () AS r, sender, message FROM message_log),
+w AS (SELECT DISTINCT r, sender, lower(unnest(regexp_extract_all(message, '[\p{{L}}\p{{Nd}}]+'))) AS word FROM l),
+everything AS (SELECT word, count(*) AS k FROM w GROUP BY word),
+sizes AS (SELECT "group", count(*) AS n, (SELECT count(*) FROM l) - count(*) AS m FROM l JOIN members ON username = sender GROUP BY "group"),
+c AS (SELECT "group", word, count(*) AS a FROM w JOIN members ON username = sender GROUP BY ALL),
+j AS (SELECT c."group", word, a, k - a AS b, n, m, k / (n + m) AS rate
+      FROM c JOIN everything USING (word) JOIN sizes s ON s."group" IS NOT DISTINCT FROM c."group"),
+scored AS (SELECT *, 2 * (a * ln(a / (n * rate)) + CASE WHEN b > 0 THEN b * ln(b / (m * rate)) ELSE 0 END) AS score
+           FROM j WHERE m > 0 AND a / n > b / m)
+SELECT "group", (row_number() OVER (PARTITION BY "group" ORDER BY score DESC, word))::INT AS rank, word, a::BIGINT AS messages, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
+def pair_reciprocity_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sender group: correspondent pairs and the share in which the other side wrote back."""
+    return ops.pair_reciprocity_by_group(*_tables(spark, folder))
+
+
+def group_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Per group: the ten words most characteristic of its members' messages."""
+    return ops.group_keywords(*_tables(spark, folder))

@@ -4,7 +4,7 @@ from chorus.plans import reports as plans
 from tests.helpers import assert_rows_equal
 
 ORDERED = {"messages_received_per_user", "intra_group_messages_per_user", "normalized_messages_per_user"}
-FLOATS = {"group_activity_summary", "intra_group_messages_per_user", "message_length_by_group"}
+FLOATS = {"group_activity_summary", "intra_group_messages_per_user", "message_length_by_group", "pair_reciprocity_by_group", "group_keywords"}
 NAMES = [
     "silent_members", "group_activity_summary", "messages_per_user_rollup", "messages_received_per_user",
     "intra_group_messages_per_user", "group_to_group_matrix", "top_senders_per_group", "daily_message_counts",
@@ -12,7 +12,7 @@ NAMES = [
     "weekly_active_members", "new_senders_by_date", "group_activity_rank", "messages_per_user_by_date",
     "messages_per_user_by_month", "report_change_since_cutoff", "normalized_messages_per_user",
     "sender_streaks", "group_churn_by_month", "reply_pairs_by_day", "cross_group_bridges",
-    "reply_latency_by_group",
+    "reply_latency_by_group", "pair_reciprocity_by_group", "group_keywords",
 ]
 
 
