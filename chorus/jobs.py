@@ -58,9 +58,10 @@ def parse(argv: list[str]) -> argparse.Namespace:
 
 def main(argv: list[str]) -> int:
     args = parse(argv)
-    from chorus.session import build_session
+    from chorus.session import build_session, size_shuffles
 
     spark = build_session(f"chorus-{args.command}")
+    size_shuffles(spark, *(args.paths[:2] if args.command == "csv-report" else [args.tables]))
     if args.command == "csv-report":
         csv_report_job(spark, args.paths).show(20, truncate=False)
     elif args.command == "report":

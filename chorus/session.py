@@ -40,6 +40,16 @@ def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024**
     return max(minimum, -(-input_bytes // partition_bytes))
 
 
+def size_shuffles(spark: SparkSession, *paths: str) -> None:
+    """Set the session's shuffle partition count from the size of the input files at ``paths``."""
+    total = 0
+    for path in paths:
+        pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        total += sum(fs.getContentSummary(found.getPath()).getLength() for found in fs.globStatus(pattern) or [])
+    spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(total)))
+
+
 def build_session(app_name: str = "chorus", master: str | None = None, **conf: str) -> SparkSession:
     """Create (or get) a session with the recommended settings; ``master`` only when given."""
     builder = SparkSession.builder.appName(app_name)

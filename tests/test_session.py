@@ -22,3 +22,13 @@ def test_shuffle_partitions_scale_with_input():
     assert session.shuffle_partitions_for(0) == 8
     assert session.shuffle_partitions_for(10 * gib) == 40
     assert session.shuffle_partitions_for(100 * 1024 * gib) == 409600
+
+
+def test_shuffles_are_sized_from_the_input_files(spark, tmp_path, monkeypatch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    (tmp_path / "part-1.csv").write_text("x" * 1000)
+    monkeypatch.setattr(session, "shuffle_partitions_for", lambda size: size // 100)
+    session.size_shuffles(spark, f"{tmp_path}/*.csv", f"{tmp_path}/missing")
+    found = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == "10"
