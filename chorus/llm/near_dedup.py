@@ -4,8 +4,10 @@ A text is the multiset of its five-word shingles.  Its signature comes from BagM
 each shingle owns Poisson processes over ranges of weight that double in size, a point of a
 process falls on one slot and one weight level, and the earliest point at or below the
 shingle's count wins the slot.  Two signatures agree in a slot with the probability of
-their weighted Jaccard similarity.  Signatures are cut into bands; texts that share a band
-are compared, and the multiset overlap of the texts themselves decides.
+their weighted Jaccard similarity.  Signatures are cut into bands.  Of the texts that share a
+band, the likeliest pairs are compared first, and the multiset overlap of the texts themselves
+decides.  Texts that share a band but are still in different classes then go through an
+exact join on their rarest shingles, so no pair is lost however many texts are alike.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from chorus.llm.key_filter import keep_possible
 from chorus.llm.words import hash_words, map_batches, scramble, shingle_hashes, split_words, text_bytes
 from chorus.operators.graph import connected_components
-from chorus.session import cut_lineage, new_path
+from chorus.session import cut_lineage, new_path, stored
 
 SHINGLE, SIMILARITY = 5, 0.8
 # A pair at 0.8 shares at least one of 24 bands of 5 slots but for one case in 10,000.
@@ -31,6 +33,8 @@ SLOTS = BANDS * BAND_SLOTS
 LEAST_AGREEMENT = SIMILARITY - 0.12
 # Texts of a bucket compared at once, and how many of them are compared with the next ones too.
 BLOCK, OVERLAP = 256, 32
+# Slots of the table that tells rare shingles from common ones.
+COUNT_SLOTS = 1 << 20
 
 
 def bag_min_hash(shingles: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -157,6 +161,59 @@ def _link_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield link()
 
 
+def numbered_shingles(shingles: np.ndarray) -> np.ndarray:
+    """The multiset as a set: the second, third ... occurrence of a shingle gets a hash of its own."""
+    ordered = np.sort(shingles)
+    first = np.searchsorted(ordered, ordered)
+    return scramble(ordered + scramble((np.arange(len(ordered)) - first).astype(np.uint64)))
+
+
+def rare_shingle_pairs(texts: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE) -> DataFrame:
+    """Pairs [a, b] of rows in different components that may reach ``similarity``; none that does is missing.
+
+    ``texts`` has [row, component, words].  All texts order their shingles alike, rare ones
+    first.  If two texts are similar enough, what follows the first shingle they share must be
+    long enough in both, so that shingle is an early one, and common passages stay out of the join.
+    """
+
+    def shingles(words: bytes) -> np.ndarray:
+        return numbered_shingles(shingle_hashes(hash_words(words.split(b" ")), shingle))
+
+    def count(words: list) -> dict[str, object]:
+        found = np.concatenate([shingles(w) for w in words]) if words else np.empty(0, np.uint64)
+        slots, n = np.unique(found % np.uint64(COUNT_SLOTS), return_counts=True)
+        return {"slot": slots.astype(np.int64), "n": n}
+
+    counted = map_batches(texts.select("words"), count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(COUNT_SLOTS, np.int64)
+    table[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+
+    def early(rows: list, components: list, words: list) -> dict[str, object]:
+        parts: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.int64),) * 5]
+        for row, component, content in zip(rows, components, words):
+            found = shingles(content)
+            n = table[found % np.uint64(COUNT_SLOTS)]
+            order = np.lexsort((found, n))[: int(len(found) * (1 - similarity) + 1e-6) + 1]
+            # A shingle counted once stands in no other text.
+            place = np.flatnonzero(n[order] > 1)
+            same = np.ones(len(place), np.int64)
+            parts.append((same * row, same * component, found[order[place]].view(np.int64), place, same * len(found)))
+        return dict(zip(("row", "component", "token", "place", "size"), map(np.concatenate, zip(*parts))))
+
+    tokens = stored(map_batches(texts.select("row", "component", "words"), early, "row long, component long, token long, place long, size long"))
+    # Shingles two texts must share at least, for the sum of their sizes; the margin covers rounding.
+    share = similarity / (1 + similarity)
+    short = tokens.where(F.col("size") - F.col("place") >= 2 * share * F.col("size") - 1e-6)
+    need = f"{share!r} * (x.size + y.size) - 1e-6"
+    return short.alias("x").join(
+        tokens.alias("y"),
+        F.expr(
+            "x.token = y.token AND x.component != y.component AND (x.size < y.size OR x.size = y.size AND x.row < y.row) "
+            f"AND x.size - x.place >= {need} AND y.size - y.place >= {need}"
+        ),
+    ).select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: [doc_id, class_id, class_size, kept].
 
@@ -211,15 +268,34 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, shingl
         return {"sender": [x for x, g in zip(a, good) if g], "receiver": [x for x, g in zip(b, good) if g]}
 
     words = signed.select("row", "words")
-    words = keep_possible(words, pairs.select(F.explode(F.array("a", "b")).alias("row")), "row")
-    compared = (
-        pairs.join(words.select(F.col("row").alias("a"), F.col("words").alias("first")), "a")
-        .join(words.select(F.col("row").alias("b"), F.col("words").alias("second")), "b")
-        .select("a", "b", "first", "second")
-    )
-    links = cut_lineage(map_batches(compared, verify, "sender long, receiver long"))
-    groups = connected_components(links).select(F.col("username").alias("row"), F.col("component"))
-    named = texts.select("same", "row", "least", "copies").join(groups, "row", "left").withColumn("component", F.coalesce("component", "row"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs whose texts are similar enough, as [sender, receiver]."""
+        needed = keep_possible(words, pairs.select(F.explode(F.array("a", "b")).alias("row")), "row")
+        compared = (
+            pairs.join(needed.select(F.col("row").alias("a"), F.col("words").alias("first")), "a")
+            .join(needed.select(F.col("row").alias("b"), F.col("words").alias("second")), "b")
+            .select("a", "b", "first", "second")
+        )
+        return cut_lineage(map_batches(compared, verify, "sender long, receiver long"))
+
+    def joined(rows: DataFrame, links: DataFrame, name: str) -> DataFrame:
+        """``rows`` with the component that ``links`` give to column ``name``, or else its own value."""
+        found = connected_components(links).select(F.col("username").alias(name), F.col("component").alias("_joined"))
+        return rows.join(found, name, "left").withColumn("component", F.coalesce("_joined", name)).drop("_joined")
+
+    groups = stored(joined(texts.select("row"), verified(pairs), "row"))
+    # Texts in a band with members of several components may have links not yet compared.
+    parted = spark.read.parquet(f"{path}/buckets").select("key", "row").join(groups, "row")
+    mixed = parted.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    open_rows = stored(keep_possible(parted, stored(mixed), "key").select("row", "component").distinct())
+    candidates = cut_lineage(rare_shingle_pairs(open_rows.join(keep_possible(words, open_rows, "row"), "row"), similarity, shingle))
+    links = verified(candidates)
+    ends = [groups.select(F.col("row").alias(c), F.col("component").alias(f"of_{c}")) for c in ("sender", "receiver")]
+    between = links.join(ends[0], "sender").join(ends[1], "receiver").select(F.col("of_sender").alias("sender"), F.col("of_receiver").alias("receiver"))
+    if not links.isEmpty():
+        groups = joined(groups, cut_lineage(between), "component")
+    named = texts.select("same", "row", "least", "copies").join(groups, "row")
     # Cut off, so the join below deals both sides anew and a very large class can be split.
     classes = cut_lineage(named.groupBy("component").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_size")))
     named = named.select("same", "component").join(classes, "component").select("same", "class_id", "class_size")

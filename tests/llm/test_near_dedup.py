@@ -53,6 +53,19 @@ def test_classes_agree_with_comparing_all_pairs(spark):
     assert all(r.class_size == sizes[r.class_id] and r.kept == (r.doc_id == r.class_id) for r in found)
 
 
+@pytest.mark.parametrize("couples", [60])
+def test_pairs_among_texts_that_share_a_long_passage(spark, couples):
+    # Any two texts have similarity 0.76, and the two of a couple 0.81.
+    passage = " ".join(f"p{i}" for i in range(400))
+    texts = [
+        " ".join([passage, *(f"c{couple}x{i}" for i in range(15)), *(f"t{couple}x{side}x{i}" for i in range(47))])
+        for couple in range(couples) for side in (0, 1)
+    ]
+    assert similarity(texts[0], texts[1]) > 0.8 > similarity(texts[0], texts[2]) > 0.75
+    found = near_dedup.near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("share", [0.3, 0.6, 0.9])
 def test_signatures_estimate_the_weighted_similarity(share):
     rng = np.random.default_rng(2)
