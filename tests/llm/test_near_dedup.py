@@ -53,7 +53,7 @@ def test_classes_agree_with_comparing_all_pairs(spark):
     assert all(r.class_size == sizes[r.class_id] and r.kept == (r.doc_id == r.class_id) for r in found)
 
 
-@pytest.mark.parametrize("couples", [60])
+@pytest.mark.parametrize("couples", [60, 600])
 def test_pairs_among_texts_that_share_a_long_passage(spark, couples):
     # Any two texts have similarity 0.76, and the two of a couple 0.81.
     passage = " ".join(f"p{i}" for i in range(400))
