@@ -1,9 +1,9 @@
 """Extract the main text of web pages by composite text density.
 
 Every node of the page's tree gets a density: characters per tag, lowered where much of the
-text stands in links.  The node whose children's densities add up to most marks the main
-part; the least density on its path to the body is the threshold that the part's outermost
-node must reach.  Menus, notices, adverts, comments and other furniture are recognised by
+text stands in links.  The node whose children's densities add up to most is kept whole; the
+least density on its path to the body is the threshold for the blocks beside that path.  A
+block below it is kept too unless links hold most of its text.  Menus, notices, adverts, comments and other furniture are recognised by
 tag, role or class and left out from the start.
 """
 
@@ -44,6 +44,7 @@ class Node:
         self.content: list[str | Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
+        self.is_block = tag in BLOCKS
 
 
 def _is_furniture(tag: str, attributes: dict[str, str | None], inside_article: bool) -> bool:
@@ -125,6 +126,7 @@ def _measure(nodes: list[Node]) -> None:
                 node.tags += c.tags + 1
                 node.link_chars += c.chars if c.tag == "a" else c.link_chars
                 node.link_tags += c.link_tags + (c.tag == "a")
+                node.is_block |= c.is_block
     page = nodes[0]
     share = page.link_chars / max(1, page.chars)
     for node in nodes:
@@ -139,16 +141,37 @@ def _measure(nodes: list[Node]) -> None:
         node.parent.density_sum += node.density
 
 
-def _main_node(nodes: list[Node]) -> Node:
-    """The outermost node around the densest one that reaches the threshold of its path to the body."""
+def _main_parts(nodes: list[Node]) -> list[Node]:
+    """The densest node and all blocks that belong to the main text with it, in page order.
+
+    If the densest node is in an article, the page's articles are the parts.
+    """
     best = max(nodes, key=lambda n: n.density_sum or n.density / 2)
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    threshold = min(n.density for n in path)
-    named = [n for n in path if n.tag in ("article", "main")]
-    inner = [n for n in path if n.tag not in ("html", "body") and n.density >= threshold]
-    return (named or inner or path)[-1]
+    threshold, on_path = min(n.density for n in path), set(path)
+    parts, todo = [], [nodes[0]]
+    while todo:
+        node = todo.pop()
+        belongs = node.density >= threshold or 2 * node.link_chars <= node.chars
+        if node.tag in ("article", "main") and (belongs or node in on_path) if best.in_article else node is best or belongs and node not in on_path:
+            parts.append(node)
+            continue
+        inner: list[Node] = []
+        for c in node.content:
+            if isinstance(c, Node) and c.is_block:
+                inner.append(c)
+            elif not best.in_article and node.is_block:
+                # Text and inline elements between two blocks are judged together.
+                if not inner or inner[-1].tag:
+                    inner.append(Node("", node, False))
+                run = inner[-1]
+                run.content.append(c)
+                run.chars += len("".join(c.split())) if isinstance(c, str) else c.chars
+                run.link_chars += 0 if isinstance(c, str) else c.chars if c.tag == "a" else c.link_chars
+        todo += reversed(inner)
+    return parts
 
 
 def extract_main_text(html: str | None) -> str:
@@ -167,7 +190,7 @@ def extract_main_text(html: str | None) -> str:
             blocks.append(text)
         words.clear()
 
-    todo: list[str | Node | None] = [_main_node(nodes)]
+    todo: list[str | Node | None] = [x for part in reversed(_main_parts(nodes)) for x in (None, part)]
     while todo:
         item = todo.pop()
         if item is None:

@@ -26,6 +26,28 @@ def test_odd_pages(html, text):
     assert main_text.extract_main_text(html) == text
 
 
+LONG, SHORT = "A sentence with quite a few plain words in it. " * 4, "Only some words here."
+LINKS = "<ul>" + "".join(f"<li><a href=/{i}>Place {i}</a></li>" for i in range(12)) + "</ul>"
+
+
+def paragraphs(text, n):
+    return f"<p>{text}</p>" * n
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<section>{paragraphs(LONG, 5)}</section><section>{paragraphs(LONG, 4)}{paragraphs(SHORT, 2)}</section>",
+        f"<section>{paragraphs(LONG, 5)}</section>{LINKS}<section>{paragraphs(LONG, 4)}</section><div>{paragraphs(SHORT, 2)}</div>",
+        f"<article>{paragraphs(LONG, 5)}</article><div><article>{paragraphs(LONG, 4)}{paragraphs(SHORT, 2)}</article></div>",
+        f"<div>{LINKS}<a href=/>Start</a> | <a href=/in>Log in</a><div>{paragraphs(LONG, 9)}</div>{SHORT}<p>{SHORT}</p></div>",
+        f"<div>{LINKS}<div>{paragraphs(LONG, 9)}</div><div>{LINKS}{paragraphs(SHORT, 2)}</div></div>",
+    ],
+)
+def test_all_parts_are_kept_without_link_lists(page):
+    assert main_text.extract_main_text(f"<body>{page}</body>").split("\n\n") == [LONG.strip()] * 9 + [SHORT] * 2
+
+
 def test_deep_nesting():
     assert main_text.extract_main_text("<div><b>" * 20_000 + "deep" + "</i>" * 20_000) == "deep"
 
