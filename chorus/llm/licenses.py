@@ -4,12 +4,14 @@ The automaton holds every run of words of all templates.  Reading a text word by
 its matching statistics: how many of the last words form a run of some template.  Long
 matches of one template that follow each other closely are chained into a span, so a
 licence is found although some of its words were changed.  Short phrases are templates
-too; every place where one stands whole is reported.
+too; every place where one stands whole is reported.  A second automaton holds whole
+licence texts and the names that one-line notices use.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from importlib.resources import files
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +33,22 @@ TEMPLATES = {
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
 }
 
+# Names of licences as one-line notices and SPDX lines write them.
+NAMES = {
+    "apache-2.0": ["Apache License", "Apache 2.0", "Apache License 2.0"],
+    "mit": ["MIT License", "MIT licensed", "Apache-2.0 OR MIT", "SPDX-License-Identifier: MIT"],
+    "bsd": ["BSD License", "BSD 2-Clause", "BSD 3-Clause", "2-Clause BSD", "3-Clause BSD", "SPDX-License-Identifier: BSD"],
+    "isc": ["ISC License", "ISC licensed", "SPDX-License-Identifier: ISC"],
+    "gpl": ["GNU GPL", "SPDX-License-Identifier: GPL"],
+    "lgpl": ["Lesser General Public License", "Library General Public License", "GNU LGPL", "SPDX-License-Identifier: LGPL"],
+    "mpl-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0", "MPL-2.0"],
+    "cc-by": ["Creative Commons Attribution 4.0", "SPDX-License-Identifier: CC-BY-4.0"],
+}
+
 # Words of a match that count, words between two matches of a span, and words of a span.
 MIN_MATCH, MAX_GAP, MIN_SPAN = 3, 4, 6
+# The same for whole licence texts, which also hold many common turns of phrase.
+TEXT_MATCH, TEXT_SPAN = 5, 12
 
 
 @dataclass
@@ -135,13 +151,38 @@ def build_automaton(phrases: dict[str, str], templates: dict[str, str]) -> Licen
     return automaton
 
 
-def chain_matches(matches: list[tuple[int, int, set[int]]], sizes: list[int]) -> list[tuple[int, int, int, float]]:
+def license_texts() -> list[tuple[str, str]]:
+    """(label, text) of each whole licence text; a file's name is the label and, after ``_``, a version."""
+    found = sorted((f for f in files("chorus.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt").partition("_")[0], f.read_text(encoding="utf-8")) for f in found]
+
+
+def best_spans(spans: list[tuple[int, int, str, float, float]]) -> list[tuple[int, int, str, float]]:
+    """Spans (start, end, label, share) without those that lie mostly in a span of another licence with more words covered.
+
+    Licences share passages; the one that explains more of the text is meant.
+    """
+    spans, beaten = sorted(set(spans)), set()
+    for i, (_, end, label, _, covered) in enumerate(spans):
+        for j in range(i + 1, len(spans)):
+            start, other_end, other, _, other_covered = spans[j]
+            if start >= end:
+                break
+            common = min(end, other_end) - start
+            if label != other and covered > other_covered and 2 * common > other_end - start:
+                beaten.add(j)
+            elif label != other and covered < other_covered and 2 * common > end - spans[i][0]:
+                beaten.add(i)
+    return [s[:4] for i, s in enumerate(spans) if i not in beaten]
+
+
+def chain_matches(matches: list[tuple[int, int, set[int]]], sizes: list[int], min_span: int = MIN_SPAN) -> list[tuple[int, int, int, float]]:
     """Spans (start, end, template, share of its words covered) of matches at most ``MAX_GAP`` words apart."""
     spans, open_spans = [], {}
 
     def close(template: int) -> None:
         start, end, covered = open_spans.pop(template)
-        if covered >= min(MIN_SPAN, sizes[template]):
+        if covered >= min(min_span, sizes[template]):
             spans.append((start, end, template, min(1.0, covered / sizes[template])))
 
     for start, end, owners in matches:
@@ -162,11 +203,25 @@ def scan_licenses(
 
     ``places`` lists each phrase found as [start, label], ``spans`` the template spans as
     [start, end, label, share], by start; positions count words from 0, ends are exclusive,
-    and ``share`` is the covered part of the template.  Null and empty texts have neither.
+    and ``share`` is the covered part of the template.  Whole licence texts and licence names
+    are templates too, in addition to ``templates``.  Null and empty texts have neither.
     """
     automaton = build_automaton(phrases, templates)
     labels, names = list(phrases.values()), list(templates)
     sizes = [len(split_words(t.encode())) for t in templates.values()]
+    whole = license_texts()
+    whole_sizes = [len(split_words(t.encode())) for _, t in whole]
+    known = {name: label for label, own in NAMES.items() for name in own}
+    whole_automaton = build_automaton(known, {str(i): t for i, (_, t) in enumerate(whole)})
+    known_labels, known_sizes = list(known.values()), [len(split_words(n.encode())) for n in known]
+
+    def find_spans(words: list[bytes], matches: list[tuple[int, int, set[int]]]) -> list[tuple[int, int, str, float]]:
+        spans = [(s, e, names[t], c, c * sizes[t]) for s, e, t, c in chain_matches(matches, sizes)]
+        named, quoted = whole_automaton.read(words)
+        quoted = [m for m in quoted if m[1] - m[0] >= TEXT_MATCH]
+        spans += [(s, e, whole[t][0], c, c * whole_sizes[t]) for s, e, t, c in chain_matches(quoted, whole_sizes, TEXT_SPAN)]
+        # A name counts for itself, also inside the text of another licence.
+        return sorted(best_spans(spans) + [(s, s + known_sizes[n], known_labels[n], 1.0) for s, n in named])
 
     def scan(ids: list, texts: list) -> dict[str, object]:
         out: dict[str, list] = {"doc_id": ids, "n_words": [], "places": [], "spans": []}
@@ -175,7 +230,7 @@ def scan_licenses(
             places, matches = automaton.read(words)
             out["n_words"].append(len(words))
             out["places"].append([{"start": s, "label": labels[p]} for s, p in sorted(places)])
-            out["spans"].append([dict(zip(("start", "end", "label", "share"), (s, e, names[t], c))) for s, e, t, c in chain_matches(matches, sizes)])
+            out["spans"].append([dict(zip(("start", "end", "label", "share"), span)) for span in find_spans(words, matches)])
         return out
 
     kind = documents.schema[doc_id].dataType.simpleString()

@@ -44,3 +44,22 @@ def test_changed_licences_are_found_whole(spark):
     assert [(r.labels, r.base_labels) for r in rows] == [("mit", ""), ("", ""), ("reserved", "reserved")]
     assert 0.8 < rows[0].score < 1 and rows[1].score == 0 and rows[2].score == 1
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
+
+
+def test_later_sections_and_one_line_notices_are_found(spark):
+    texts = {
+        "Released under the MIT License.": "mit",
+        "// SPDX-License-Identifier: ISC": "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.": "mit",
+        "You may add Your own copyright statement to Your modifications and may provide additional or different license terms": "apache-2.0",
+        # The phrase "general public license" counts wherever it stands.
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": "gpl,lgpl",
+        "At the end of the day, the terms of the contract and the rest of the work are up to you, as well as the others.": "",
+    }
+    rows = licenses.license_summary(licenses.scan_licenses(documents(spark, list(texts)))).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(texts.values())
+    whole = [(label, text) for label, text in licenses.license_texts() if label in ("mit", "bsd", "isc", "mpl-2.0")]
+    rows = licenses.license_summary(licenses.scan_licenses(documents(spark, [text for _, text in whole]))).orderBy("doc_id").collect()
+    assert all(label in r.labels.split(",") and r.score == 1 for (label, _), r in zip(whole, rows))
+    assert [r.labels for r in rows][:3] == ["bsd", "isc", "mit"]
