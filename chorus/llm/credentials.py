@@ -63,8 +63,9 @@ def find_credentials(documents: DataFrame, scope: int = SCOPE, doc_id: str = "do
     upto = Window.partitionBy("row", "kind").orderBy("place")
     start = F.sum(F.col("gap") + F.col("width")).over(upto) - F.col("width")
     least = F.element_at(F.array(*[F.lit(p[3]) for p in PARTS]), F.col("kind") + 1)
-    parts = matches.withColumn("start", start).withColumn("end", F.col("start") + F.col("width")).where(
-        F.col("kind").isNull() | (F.col("size") >= least)
+    # A match that is too short is no part, but its row stays, so that its document does.
+    parts = matches.withColumn("start", start).withColumn("end", F.col("start") + F.col("width")).withColumn(
+        "kind", F.when(F.col("size") >= least, F.col("kind"))
     )
     # Joining each part with all others in its scope would square their number; the nearest
     # one of each role on either side decides as well.

@@ -52,7 +52,8 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its credentials: plain ones counted by kind, and all with their places."""
     found = credentials.find_credentials(read_table(spark, folder, "documents"))
     plain = credentials.KINDS[:3]
-    counts = [F.size(F.filter("parts", lambda p, i=i: p["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(plain)]
+    kinds = F.col("parts.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{k}") for i, k in enumerate(plain)]
     return found.select("doc_id", *counts, F.sha2(credentials.spans_text("parts", plain), 256).alias("base_sha256"), credentials.spans_text("parts").alias("spans"))
 
 
