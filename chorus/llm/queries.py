@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import credentials, decontamination, exact_dedup, licenses, main_text, mixing, near_dedup, quality, toxicity
+from chorus.llm import credentials, decontamination, exact_dedup, licenses, main_text, mixing, near_dedup, quality, toxicity, url_filter
 from chorus.sources.tables import read_table
 
 # Weights of the sources, in turn by name.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+# Addresses with a fixed verdict: host (with its subdomains) and start of the path.
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
 
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +75,10 @@ def score_text_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     network = quality.fit_quality(documents, read_table(spark, folder, "labels").where(~held_out))
     return quality.score_quality(documents, network).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, whether its address is allowed or blocked, and by which rule."""
+    model = url_filter.fit_url_model(url_filter.labelled_urls(spark))
+    judged = url_filter.judge_urls(read_table(spark, folder, "pages"), model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
