@@ -66,7 +66,7 @@ def url_features(hosts: list[str], paths: list[str]) -> tuple[np.ndarray, np.nda
     return tuple(map(np.concatenate, zip(*parts)))
 
 
-def fit_url_model(labelled: DataFrame, rows: int = TRAINING_ROWS, penalty: float = 0.01, steps: int = 400) -> np.ndarray:
+def fit_url_model(labelled: DataFrame, rows: int = TRAINING_ROWS, penalty: float = 0.001, steps: int = 400) -> np.ndarray:
     """Weights of the slots, and last the intercept, learned from [url, blocked].
 
     Of more than ``rows`` addresses, those with the smallest hashes are used.  Both verdicts

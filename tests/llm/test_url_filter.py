@@ -36,10 +36,11 @@ def test_rules_agree_with_cutting_up_addresses(spark):
 
 
 def test_model_judges_addresses_it_never_saw(spark):
-    labelled = url_filter.labelled_urls(spark)
+    labelled = url_filter.labelled_urls(spark).coalesce(1).cache()
     right = total = 0
-    for fold in range(3):
-        held_out = F.pmod(F.xxhash64("url"), F.lit(3)) == fold
+    # Most words stand in two or three addresses only, so few may be missing from training at a time.
+    for fold in range(6):
+        held_out = F.pmod(F.xxhash64("url"), F.lit(6)) == fold
         weights = url_filter.fit_url_model(labelled.where(~held_out))
         judged = url_filter.judge_urls(labelled.where(held_out), weights)
         right += judged.where((F.col("verdict") == "block") == F.col("blocked")).count()
