@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.llm.key_filter import build_filter, may_contain
+from chorus.llm.locators import ROW, drop_found
 from chorus.llm.words import hash_words, map_batches, shingle_hashes, split_words, text_bytes
 from chorus.session import cut_lineage
 
@@ -167,6 +168,5 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without benchmark passages, with all their columns.  Ids must be unique and not null."""
-    found = contamination(documents, benchmark, doc_id=doc_id, text=text).where("contaminated").select(F.col("doc_id").alias("_dropped"))
-    return documents.join(found, documents[doc_id] == F.col("_dropped"), "left_anti")
+    """The documents without benchmark passages, with all their columns.  Rows that share an id are judged one by one."""
+    return drop_found(documents, lambda rows: contamination(rows, benchmark, doc_id=ROW, text=text).where("contaminated"), doc_id)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.llm.key_filter import keep_possible
+from chorus.llm.locators import ROW, drop_found
 from chorus.session import cut_lineage, new_path
 
 _STORE = "spark.sql.streaming.stateStore"
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
     # Batches upload their changes, not all files of the store, and many small stores don't reserve disk ahead.
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STORE}.rocksdb.allowFAllocate": "false",
+    # A store that isn't in use holds no memory.
+    f"{_STORE}.unloadOnCommit": "true",
 }
 
 
@@ -103,6 +106,5 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns.  Ids must be unique and not null."""
-    dropped = exact_duplicates(documents, doc_id, text).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
-    return documents.join(dropped, documents[doc_id] == F.col("_dropped"), "left_anti")
+    """One document of each text, with all its columns; also of rows that repeat an id or have none."""
+    return drop_found(documents, lambda rows: exact_duplicates(rows, ROW, text).where("NOT kept"), doc_id)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chorus.llm.locators import ROW, located
 from chorus.session import cut_lineage
 
 # A word is a run of anything but these white-space characters.
@@ -62,7 +63,7 @@ def _seeded(seed: int, *columns: str) -> Column:
 
 def plan_mix(
     documents: DataFrame, weights: list[float], epochs: float = 1.5, max_epochs: float = 2.0, seed: int = 17,
-    doc_id: str = "doc_id", source: str = "source", text: str = "text",
+    doc_id: str = "doc_id", source: str = "source", text: str = "text", order_by: str | None = None,
 ) -> DataFrame:
     """One row per document: [doc_id, source, size, source_size, target, taken].
 
@@ -70,13 +71,14 @@ def plan_mix(
     document is taken as often as its source's target holds the source whole.  The rest is
     filled with documents in a seeded order, and the one at its end gives only the words that
     still fit, so a source's ``taken`` words equal its target to within one word.  No document
-    gives more than ``max_epochs`` rounded up times its size.  Null and empty texts have size
+    gives more than ``max_epochs`` rounded up times its size.  The order depends on ``order_by``,
+    by default the id, and so doesn't change from run to run.  Null and empty texts have size
     0 and give nothing; a null source is a source of its own.
     """
     sized = cut_lineage(documents.select(
         F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-    ).withColumns({"order": _seeded(seed, "doc_id", "size")}).withColumn("slot", F.shiftright("order", 64 - _ORDER_BITS)))
+        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.col(order_by or doc_id).alias("name"),
+    ).withColumn("order", _seeded(seed, "name", "size")).drop("name").withColumn("slot", F.shiftright("order", 64 - _ORDER_BITS)))
     slots = sized.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"))
     sources = slots.groupBy("source").agg(F.sum("slot_size").alias("source_size"))
     total = epochs * (sources.agg(F.sum("source_size")).first()[0] or 0)
@@ -107,17 +109,20 @@ def plan_mix(
     )
 
 
-def apply_mix(documents: DataFrame, plan: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def apply_mix(documents: DataFrame, plan: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """The mixed corpus: each document once per repetition, numbered from 1 in ``repetition``.
 
-    The last repetition of a document of which only some words are taken ends after them.
-    ``plan`` comes from ``plan_mix`` over the same documents, whose ids must be unique.
+    Documents stay whole: of one that the plan takes in part, the last repetition counts if
+    that is at least half of it.  ``plan`` comes from ``plan_mix`` over the same documents,
+    whose ids must be unique; see ``mix``.  An existing column ``repetition`` is replaced.
     """
-    amounts = plan.where("taken > 0").select(F.struct("doc_id", "size", "taken").alias("_mix"))
-    size, taken, repetition = F.col("_mix.size"), F.col("_mix.taken"), F.col("_repetition")
-    copies = documents.drop("repetition").join(amounts, documents[doc_id] == F.col("_mix.doc_id")).withColumn(
-        "_repetition", F.explode(F.sequence(F.lit(1), F.ceil(taken / size).cast("int")))
-    )
-    words = F.least(size, taken - (repetition - 1) * size)
-    cut = F.array_join(F.slice(F.split(F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")), " "), 1, words.cast("int")), " ")
-    return copies.withColumn(text, F.when(words < size, cut).otherwise(F.col(text))).withColumnRenamed("_repetition", "repetition").drop("_mix")
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    amounts = plan.where("2 * taken >= size AND size > 0").select(F.struct("doc_id", times.alias("times")).alias("_planned"))
+    copies = documents.join(amounts, documents[doc_id] == F.col("_planned.doc_id"))
+    return copies.withColumn("repetition", F.explode(F.sequence(F.lit(1), F.col("_planned.times")))).drop("_planned")
+
+
+def mix(documents: DataFrame, weights: list[float], doc_id: str = "doc_id", **options: object) -> DataFrame:
+    """The mixed corpus of ``documents``, among which ids may repeat or be null; ``options`` are those of ``plan_mix``."""
+    rows = located(documents, doc_id)
+    return apply_mix(rows, plan_mix(rows, weights, doc_id=ROW, order_by=doc_id, **options), doc_id=ROW).drop(ROW)

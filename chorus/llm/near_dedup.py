@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.llm.key_filter import keep_possible
+from chorus.llm.locators import ROW, drop_found
 from chorus.llm.words import hash_words, map_batches, scramble, shingle_hashes, split_words, text_bytes
 from chorus.operators.graph import connected_components
 from chorus.session import cut_lineage, new_path, stored
@@ -307,6 +308,5 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, shingl
 
 
 def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each class, with all its columns.  Ids must be unique and not null."""
-    dropped = near_duplicates(documents, doc_id=doc_id, text=text).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
-    return documents.join(dropped, documents[doc_id] == F.col("_dropped"), "left_anti")
+    """One document of each class, with all its columns; also of rows that repeat an id or have none."""
+    return drop_found(documents, lambda rows: near_duplicates(rows, doc_id=ROW, text=text).where("NOT kept"), doc_id)

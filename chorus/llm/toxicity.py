@@ -82,8 +82,8 @@ def fit_severity(
     """Fit on about ``rows`` labelled documents at most, chosen by a hash of their id.
 
     ``labels`` holds ``doc_id`` and a grade from 0 (clean) up; rows without a grade are left
-    out.  If it only tells 0 from 1, rows of grade 1 with more telling words than most of
-    them become grade 2.  Without rows of both kinds the model calls every text clean.
+    out.  The model has a threshold per grade above 0, so labels that only tell 0 from 1
+    give one.  Without rows of both kinds the model calls every text clean.
     """
     labels = labels.select(F.col(doc_id).alias("_id"), F.col(grade).cast("int").alias("_grade")).dropna()
     share = min(1.0, rows / max(1, labels.count()))
@@ -116,10 +116,6 @@ def fit_severity(
 
     known = map_batches(training, select, "grade int, found array<int>").toArrow().to_pydict()
     grades, found = np.array(known["grade"], np.int64), known["found"]
-    if grades.max() == 1:
-        positive = np.array(table["odds"]) > 0
-        marks = np.array([positive[f].sum() if f else 0 for f in found])
-        grades[(grades == 1) & (marks > np.median(marks[grades == 1]))] = 2
     weights, thresholds = _fit_thresholds(found, grades, len(index))
     return SeverityModel(dict(zip(index, weights.tolist())), thresholds.tolist())
 

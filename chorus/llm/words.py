@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# Rows taken apart at once: texts multiply in size there.
+SLICE = 512
 
 
 def split_words(text: bytes | None) -> list[bytes]:
@@ -54,7 +56,7 @@ def text_bytes(column: str = "text") -> Column:
 
 
 def map_batches(df: DataFrame, function: Callable[..., dict[str, object]], schema: str) -> DataFrame:
-    """Apply ``function`` to the columns of each Arrow batch, given as lists in ``df``'s order.
+    """Apply ``function`` to ``SLICE`` rows at a time, their columns given as lists in ``df``'s order.
 
     It returns a list or array per column of ``schema``.
     """
@@ -65,7 +67,8 @@ def map_batches(df: DataFrame, function: Callable[..., dict[str, object]], schem
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = function(*(c.to_pylist() for c in batch.columns))
-            yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
+            for start in range(0, batch.num_rows, SLICE):
+                out = function(*(c.to_pylist() for c in batch.slice(start, SLICE).columns))
+                yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)

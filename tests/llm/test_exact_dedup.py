@@ -49,3 +49,6 @@ def test_dropping_keeps_columns(spark):
     kept = exact_dedup.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, v in expected(TEXTS).items() if v[2]}
+    repeated = documents(spark, [(1, "a"), (1, "a"), (1, "b"), (None, "b"), (None, "c"), (None, "c"), (None, None)])
+    kept = exact_dedup.drop_exact_duplicates(repeated).collect()
+    assert sorted((r.doc_id or -1, r.text or "") for r in kept) == [(-1, ""), (-1, "c"), (1, "a"), (1, "b")]

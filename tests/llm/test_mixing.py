@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from chorus.llm import mixing
 from tests.llm.rows import documents
@@ -43,17 +44,28 @@ def test_sources_reach_their_capped_targets(spark):
     assert {r.doc_id: r.taken for r in again} == {r.doc_id: r.taken for r in rows}
 
 
-def test_the_mixed_corpus_holds_the_planned_words(spark):
-    docs = documents(spark, ["a b  c", "d e", "f\ng h i", "j", None, ""], ["x", "x", "x", "y", "y", "y"])
+def test_the_mixed_corpus_holds_whole_documents_as_often_as_planned(spark):
+    texts = ["a b  c", "d e", "f\ng h i", "j", None, ""]
+    docs = documents(spark, texts, ["x", "x", "x", "y", "y", "y"])
     plan = mixing.plan_mix(docs, [1, 3], epochs=1.2).cache()
     mixed = mixing.apply_mix(docs, plan).collect()
-    words = defaultdict(int)
+    copies = defaultdict(list)
     for r in mixed:
-        words[r.doc_id] += len(r.text.split())
-    assert dict(words) == {r.doc_id: r.taken for r in plan.collect() if r.taken}
+        assert r.text == texts[r.doc_id]
+        copies[r.doc_id].append(r.repetition)
+    for r in plan.collect():
+        times = sorted(copies[r.doc_id])
+        assert times == list(range(1, len(times) + 1)) and abs(len(times) * r["size"] - r.taken) * 2 <= r["size"]
     assert set(docs.columns) < set(mixed[0].asDict())
 
 
+def test_rows_without_an_id_of_their_own_are_mixed_one_by_one(spark):
+    docs = documents(spark, [(1, "a b"), (1, "a b"), (1, "c"), (None, "d e f"), (None, "d e f"), (None, None)], ["x"] * 6).withColumn("repetition", F.lit("old"))
+    mixed = mixing.mix(docs, [1], epochs=2)
+    assert sorted((r.text, r.repetition) for r in mixed.collect()) == sorted((t, n) for t in ["a b", "a b", "c", "d e f", "d e f"] for n in (1, 2))
+    assert sorted(mixed.columns) == sorted(docs.columns)
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     plan = mixing.plan_mix(docs, [1])

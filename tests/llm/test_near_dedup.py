@@ -84,3 +84,7 @@ def test_empty_table_and_dropping(spark):
     docs = documents(spark, [(7, "a b c"), (3, "A, b c"), (9, None), (8, "x")])
     kept = near_dedup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 9, 8}
+    repeated = documents(spark, [(1, "a b"), (1, "A b"), (1, "c"), (None, "c"), (None, "d"), (None, "d"), (None, None), (None, None)])
+    kept = near_dedup.drop_near_duplicates(repeated).collect()
+    # Texts without words are no copies of each other.
+    assert sorted((r.text or "").lower() for r in kept) == ["", "", "a b", "c", "d"]

@@ -46,3 +46,24 @@ def test_two_grades_odd_texts_and_empty_tables(spark):
     assert toxicity.grade_texts(documents(spark, []), model).count() == 0
     clean = toxicity.fit_severity(docs, labels.limit(0))
     assert not clean.weights and toxicity.grade_texts(odd, clean).where("toxic").count() == 0
+    assert len(model.thresholds) == 1
+
+
+def test_fit_has_the_least_loss_nearby():
+    rng = np.random.default_rng(4)
+    rows = [sorted(rng.choice(5, rng.integers(0, 4), replace=False).tolist()) for _ in range(300)]
+    grades = np.array([min(2, sum(f < 2 for f in r) + (rng.random() < 0.2)) for r in rows])
+    weights, thresholds = toxicity._fit_thresholds(rows, grades, 5)
+
+    def loss(weights, thresholds):
+        """Minus the log-likelihood, row by row, with the penalty on weights."""
+        total = 0.005 * (weights**2).sum()
+        for row, grade in zip(rows, grades):
+            above = [1.0, *(1 / (1 + np.exp(t - weights[row].sum())) for t in thresholds), 0.0]
+            total -= np.log(above[grade] - above[grade + 1])
+        return total
+
+    best = loss(weights, thresholds)
+    for _ in range(40):
+        step = rng.normal(size=7) * 0.05
+        assert loss(weights + step[:5], thresholds + step[5:]) > best - 1e-4
