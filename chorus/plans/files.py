@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chorus.operators import activity, erasure
 from chorus.operators.merge import merge_into_keyed_table, read_keyed_table, write_keyed_table
 from chorus.session import new_path
-from chorus.sources import csv_files, import_lines as lines, partitioned, versioned
+from chorus.sources import csv_files, export_records, import_lines as lines, partitioned, versioned
 from chorus.sources.tables import group_directory, import_lines, message_log
 
 USAGE = "usage: csv_report_job <log folder> <directory csv> <output folder>"
@@ -49,6 +49,19 @@ def parse_import_lines(spark: SparkSession, folder: str, out: str | None = None)
     return parsed
 
 
+def restore_log_from_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rebuild log rows from export lines, with messages that span several lines.
+
+    Writes the rows to a log table and all other lines to a quarantine with file and line
+    number, and returns the table read back.
+    """
+    out = out or new_path(spark, "restored_log")
+    rows, quarantine = export_records.restore_records(import_lines(spark, folder))
+    rows.write.parquet(f"{out}/log")
+    quarantine.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/log")
+
+
 def write_log_by_date(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the log partitioned by sending day and return the table read back."""
     out = out or new_path(spark, "log_by_day")
@@ -122,3 +135,18 @@ def erase_users_from_log(spark: SparkSession, folder: str, usernames: tuple[str,
     versioned.write_version(group_directory(spark, folder), directory_table, 0)
     erasure.erase_users(spark, log_table, directory_table, usernames)
     return versioned.read_current(spark, log_table)
+
+
+RESTORE_LOG_FROM_EXPORTS_SQL = f"""
+WITH l AS (SELECT file, line_no, regexp_replace(line, '\\r$', '') AS t FROM import_lines),
+p AS (SELECT *, regexp_extract(t, '^([^,]*),([^,]*),([^,]*),([^,]*),(.*)$', ['a', 'b', 'c', 'd', 'e']) AS f,
+             length(t) - length(replace(t, ',', '')) >= 4 AS whole,
+             CASE WHEN regexp_full_match(split_part(t, ',', 1), '[0-9]{{1,19}}') THEN try_cast(split_part(t, ',', 1) AS BIGINT) END AS id
+      FROM l WHERE t <> '' AND t <> 'id,sender,receiver,date,message'),
+s AS (SELECT *, id IS NOT NULL OR (whole AND coalesce({_VALID.format("f.d")}, false)) AS starts FROM p),
+r AS (SELECT *, max(CASE WHEN starts THEN line_no END) OVER (PARTITION BY file ORDER BY line_no) AS start FROM s),
+g AS (SELECT file, start, string_agg(CASE WHEN starts THEN f.e ELSE t END, chr(10) ORDER BY line_no) AS message FROM r GROUP BY file, start)
+SELECT r.file, r.line_no, r.id, nullif(f.b, 'null') AS sender, nullif(f.c, 'null') AS receiver, nullif(f.d, 'null') AS date,
+       nullif(g.message, 'null') AS message
+FROM r JOIN g ON g.file = r.file AND g.start = r.line_no WHERE starts AND whole AND r.id IS NOT NULL
+"""
