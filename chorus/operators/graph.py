@@ -50,13 +50,6 @@ def vertices(log: DataFrame) -> DataFrame:
     return s.union(r).where(F.col("id").isNotNull()).distinct()
 
 
-def undirected_edges(log: DataFrame) -> DataFrame:
-    """Each linked pair of distinct users in both directions: [src, dst]."""
-    e = weighted_edges(log).where(F.col("src") != F.col("dst"))
-    both = e.select("src", "dst").union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
-
-
 def _canonical(pairs: DataFrame) -> DataFrame:
     """Undirected pairs as (a, b) with a > b, each once."""
     return pairs.where(F.col("a") != F.col("b")).select(

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from chorus.functions import calendar_date, is_username, normalized_name
 from chorus.session import cut_lineage
 
-LOG_STATUSES = ["no_sender", "bad_sender", "bad_receiver", "bad_date", "long_message", "ok"]
-
 # Longest message, in Unicode code points, that the source database column holds.
 MAX_MESSAGE_CHARS = 256
 

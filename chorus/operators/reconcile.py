@@ -6,16 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct left rows absent on the right, columns matched by position (nulls equal)."""
-    return left.subtract(right)
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """One row with the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def reconcile(expected: DataFrame, received: DataFrame) -> DataFrame:
     """Every whole-row tuple whose count differs between the two tables.
 
