@@ -33,12 +33,12 @@ def unit_vectors(embeddings: DataFrame) -> DataFrame:
     values = F.col("embedding").cast("array<double>")
     good = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
     rows = embeddings.where(values.isNotNull() & good).select("vec_id", values.alias("v"))
-    # Dividing by the largest element first keeps very large and small ones in range.
-    rows = rows.withColumn("v", F.expr("transform(v, x -> x / array_max(transform(v, y -> abs(y))))"))
+    # Dividing by the largest element first keeps very large and small ones in range.  Divisors
+    # are repeated into arrays, since a function of single elements would work them out for each.
+    divided = lambda by: F.zip_with("v", F.array_repeat(by, F.size("v")), lambda x, y: x / y)
+    rows = rows.withColumn("v", divided(F.array_max(F.transform("v", F.abs))))
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    return rows.withColumn("length", length).select(
-        "vec_id", F.expr("transform(v, x -> float(x / length))").alias("vector"), F.size("v").alias("width")
-    )
+    return rows.select("vec_id", divided(length).cast("array<float>").alias("vector"), F.size("v").alias("width"))
 
 
 def fit_cells(sample: np.ndarray, cells: int, neighbours: int, recall: float = RECALL, rounds: int = 12, seed: int = 3) -> tuple[np.ndarray, int]:
