@@ -1,4 +1,9 @@
-"""Upsert of log rows into a table keyed by message id."""
+"""Upsert of log rows into a table keyed by message id.
+
+A keyed table at ``path`` is a series of numbered writes ``path/v=<n>/id_block=<b>``.  A write holds
+every row of the blocks it touches, and a block's rows are those of its newest complete write.  So a
+merge never changes files that readers use, and one that stops half-way leaves the table as it was.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from chorus.operators.quality import dedupe_log_by_id
 from chorus.schemas import LOG_COLUMNS, LOG_SCHEMA
-from chorus.session import new_path
+from chorus.sources import versioned
 
 # Ids per partition of a keyed log table: ids rise with arrival, so new rows land in
 # the newest blocks and a merge of recent rows rewrites only those.
@@ -32,16 +37,29 @@ def id_block(width: int = ID_BLOCK_WIDTH):
     return F.floor(F.col("id") / F.lit(width)).cast("long")
 
 
+def _write(rows: DataFrame, path: str) -> None:
+    """Add a write to the table, numbered after all earlier ones, unfinished ones included."""
+    number = max(versioned.numbered_folders(rows.sparkSession, path, "v="), default=-1) + 1
+    rows.write.partitionBy("id_block").parquet(versioned.version_path(path, number))
+
+
 def write_keyed_table(rows: DataFrame, path: str, width: int = ID_BLOCK_WIDTH) -> None:
-    """Create a keyed log table partitioned by id block."""
-    rows.select(*LOG_COLUMNS, id_block(width).alias("id_block")).write.mode("errorifexists").partitionBy(
-        "id_block"
-    ).parquet(path)
+    """Create a keyed log table partitioned by id block; a complete table at ``path`` is an error."""
+    if versioned.current_version(rows.sparkSession, path) is not None:
+        raise FileExistsError(f"there is a table at {path}")
+    _write(rows.select(*LOG_COLUMNS, id_block(width).alias("id_block")), path)
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:
-    """The table with its partition column; a table without rows has no file to take a schema from."""
-    return spark.read.schema(StructType([*LOG_SCHEMA, StructField("id_block", LongType())])).parquet(path)
+    """The table with its partition column.  Only folder names are read to find each block's newest write."""
+    newest = {}
+    for version in versioned.versions(spark, path):
+        folder = versioned.version_path(path, version)
+        newest |= {name: f"{folder}/{name}" for name in versioned.folder_names(spark, folder) if name.startswith("id_block=")}
+    schema = StructType([*LOG_SCHEMA, StructField("id_block", LongType())])
+    if not newest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*newest.values()).select(*schema.names)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -49,12 +67,10 @@ def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_into_keyed_table(spark: SparkSession, path: str, incoming: DataFrame, width: int = ID_BLOCK_WIDTH) -> None:
-    """Upsert ``incoming`` into the table in place, rewriting only the id blocks it touches.
+    """Upsert ``incoming`` into the table, writing only the id blocks it touches.
 
-    The merged rows of the touched blocks are staged in the shared folder first (a
-    job may not overwrite the files it reads), then swapped in with dynamic
-    partition overwrite.  If the job stops during that swap, the staged folder still holds
-    all rows of the touched blocks.
+    Run one merge at a time.  A merge that stopped can simply be run again.  Older writes of a
+    block stay on disk for readers that began before.
     """
     winners = dedupe_log_by_id(incoming.select(*LOG_COLUMNS)).select(*LOG_COLUMNS, id_block(width).alias("id_block"))
     touched = winners.select("id_block").distinct()
@@ -64,12 +80,4 @@ def merge_into_keyed_table(spark: SparkSession, path: str, incoming: DataFrame,
     # The bounds prune partitions before any file is opened.
     current = _stored(spark, path).where(F.col("id_block").between(lowest, highest)).join(touched, "id_block", "left_semi")
     kept = current.join(winners.select("id"), "id", "left_anti").select(*LOG_COLUMNS, "id_block")
-    staging = new_path(spark, "merge_staging")
-    kept.unionByName(winners).write.parquet(staging)
-    (
-        _stored(spark, staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("id_block")
-        .parquet(path)
-    )
+    _write(kept.unionByName(winners), path)

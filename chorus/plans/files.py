@@ -72,11 +72,11 @@ def write_log_by_date(spark: SparkSession, folder: str, out: str | None = None)
 def merge_log_into_table(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Upsert the message log by id into a table that starts as the parsed export rows.
 
-    The table is partitioned by id block and updated in place: only the blocks holding
-    incoming ids are rewritten, and merging the same input again changes nothing.
+    The table is partitioned by id block: only the blocks holding incoming ids are written
+    anew, and merging the same input again changes nothing.
     """
     table = table or new_path(spark, "log_table")
-    if not versioned.path_exists(spark, table):
+    if versioned.current_version(spark, table) is None:
         start = lines.ok_rows(lines.parse_import_lines(import_lines(spark, folder)))
         write_keyed_table(start.withColumn("date", F.date_format("date", "yyyy-MM-dd")), table)
     merge_into_keyed_table(spark, table, message_log(spark, folder))

@@ -12,7 +12,7 @@ only the senders it changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -102,36 +102,43 @@ def read_alerts(spark: SparkSession, out: str) -> DataFrame:
 # --- export file ingestion ----------------------------------------------------------
 
 def read_export_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
-    """Whole export files landing in ``landing``: [file, content]."""
+    """Lines of the export files landing in ``landing``: [file, block, line].
+
+    A long file is read by many tasks; ``block`` is the byte at which a task's part begins.
+    """
     return (
-        spark.readStream.format("text").option("wholetext", "true").option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.format("text").option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch)
         .load(landing)
-        .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("content"))
+        .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
     )
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each file, numbered from 1; the line feed ending the file adds no line."""
-    body = F.regexp_replace("content", r"\n\z", "")
-    exploded = files.select("file", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-    return exploded.select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+def numbered_lines(rows: DataFrame, placed: DataFrame) -> DataFrame:
+    """``rows`` with ``line_no``, counted from 1 in each file, in place of ``block`` and ``at``.
 
+    ``placed`` has all lines [file, block, at, ...]; ``at`` rises by one from line to line of a block.
+    """
+    blocks = placed.groupBy("file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = F.coalesce(F.sum("lines").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = blocks.select("file", "block", (before + 1 - F.col("first")).alias("shift"))
+    return rows.join(starts, ["file", "block"]).withColumn("line_no", F.col("at") + F.col("shift")).drop("block", "at", "shift")
 
-def ingest_export_files(files: DataFrame, log_table: str, quarantine: str, checkpoint: str) -> StreamingQuery:
+
+def ingest_export_files(lines: DataFrame, log_table: str, quarantine: str, checkpoint: str) -> StreamingQuery:
     """Parse landing files; append good rows to the log table and bad lines to the quarantine.
 
     Each batch writes into its own ``batch=<id>`` folder of both tables (replaced on a
     replay), so every file is applied exactly once and a file is visible whole or not at all.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(file_lines(batch)).persist()
+        parsed = parse_lines(batch.withColumn("at", F.monotonically_increasing_id())).persist()
         ok_rows(parsed).write.mode("overwrite").parquet(f"{log_table.rstrip('/')}/batch={batch_id}")
-        parsed.where(F.col("status") != "ok").select("file", "line_no", "status").write.mode("overwrite").parquet(
-            f"{quarantine.rstrip('/')}/batch={batch_id}"
-        )
+        numbered_lines(parsed.where(F.col("status") != "ok").select("file", "block", "at", "status"), parsed).select(
+            "file", "line_no", "status"
+        ).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch_id}")
         parsed.unpersist()
 
-    return files.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 # --- keyed per-sender counts ----------------------------------------------------------

@@ -134,13 +134,36 @@ def test_keyed_merge_rewrites_only_touched_blocks_and_is_idempotent(spark, tmp_p
     start = spark.createDataFrame([(5, "t", "t", "d", "old"), (5, "t", "t", "d", "old"), (25, "u", "u", "d", "far")], schema)
     path = str(tmp_path / "keyed")
     write_keyed_table(start, path, width=10)
-    far_before = sorted(os.listdir(tmp_path / "keyed" / "id_block=2"))
     incoming = spark.createDataFrame([(5, "b", "x", "d2", "new"), (5, "a", "x", "d2", "newer"), (7, None, None, None, None)], schema)
     for _ in range(2):
         merge_into_keyed_table(spark, path, incoming, width=10)
         got = sorted(map(tuple, read_keyed_table(spark, path).collect()), key=repr)
         assert got == sorted([(5, "a", "x", "d2", "newer"), (7, None, None, None, None), (25, "u", "u", "d", "far")], key=repr)
-    assert sorted(os.listdir(tmp_path / "keyed" / "id_block=2")) == far_before
+    # The block that no incoming id falls into was written once only.
+    assert [v for v in sorted(os.listdir(path)) if os.path.exists(f"{path}/{v}/id_block=2")] == ["v=0"]
+    with pytest.raises(FileExistsError):
+        write_keyed_table(start, path, width=10)
+
+
+def test_merge_that_stops_before_its_end_loses_no_row(spark, tmp_path):
+    from chorus.operators.merge import merge_into_keyed_table, read_keyed_table, write_keyed_table
+
+    schema = "id long, sender string, receiver string, date string, message string"
+    path = str(tmp_path / "keyed")
+    old = [(i, "t", "t", "d", "old") for i in range(30)]
+    write_keyed_table(spark.createDataFrame(old, schema), path, width=10)
+    incoming = spark.createDataFrame([(i, "t", "t", "d", "new") for i in (3, 12, 40)], schema)
+    # The job reaches some rows, writes files, and fails on one of them.
+    failing = incoming.withColumn("message", F.when(F.col("id") == 12, F.raise_error(F.lit("stopped")).cast("string")).otherwise(F.col("message")))
+    with pytest.raises(Exception, match="stopped"):
+        merge_into_keyed_table(spark, path, failing, width=10)
+    # A stop during the last step: some blocks are in place, the mark of completion isn't.
+    spark.createDataFrame([(3, "t", "t", "d", "half", 0)], schema + ", id_block long").write.partitionBy("id_block").parquet(f"{path}/v=5")
+    (tmp_path / "keyed" / "v=5" / "_SUCCESS").unlink()
+    rows = lambda: sorted(map(tuple, read_keyed_table(spark, path).collect()))
+    assert rows() == old
+    merge_into_keyed_table(spark, path, incoming, width=10)
+    assert rows() == sorted([r for r in old if r[0] not in (3, 12)] + [tuple(r) for r in incoming.collect()])
 
 
 def test_log_lines_keep_inner_carriage_returns_and_spaces(spark, tmp_path):

@@ -116,3 +116,23 @@ def test_folded_sender_counts_bound_the_folders_read(spark, tmp_path, monkeypatc
     assert len(jobs._count_folders(spark, table)) == 3
     got = {r["sender"]: (r["messages"], r["last_date"]) for r in jobs.current_sender_counts(spark, table).collect()}
     assert got == {"a": (8, datetime.date(2021, 1, 8)), **{f"s{i}": (1, None) for i in range(8)}}
+
+
+def test_export_file_read_in_blocks_keeps_its_line_numbers(spark, tmp_path):
+    # Made-up export lines; every seventh is too short to be a row.
+    lines = [f"{i},short" if i % 7 == 0 else f"{i},a,b,2021-01-01,text {'x' * (i % 50)}" for i in range(1, 4001)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "long.csv").write_text("\n".join(lines) + "\n")
+    (tmp_path / "in" / "small.csv").write_text("\n5000,a,b,2021-01-01,last line without an end")
+    (tmp_path / "in" / "none.csv").write_text("")
+    log, bad, ckpt = (str(tmp_path / name) for name in ("log", "bad", "ckpt"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        stream = jobs.read_export_file_stream(spark, str(tmp_path / "in"))
+        jobs.run_available(jobs.ingest_export_files(stream, log, bad, ckpt))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = sorted((r.file.rsplit("/", 1)[1], r.line_no, r.status) for r in spark.read.parquet(bad).collect())
+    assert found == [("long.csv", i, "short") for i in range(7, 4001, 7)] + [("small.csv", 1, "empty")]
+    assert sorted(r.id for r in spark.read.parquet(log).collect()) == [i for i in range(1, 4001) if i % 7] + [5000]
