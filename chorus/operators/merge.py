@@ -51,15 +51,12 @@ def write_keyed_table(rows: DataFrame, path: str, width: int = ID_BLOCK_WIDTH) -
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:
-    """The table with its partition column.  Only folder names are read to find each block's newest write."""
-    newest = {}
-    for version in versioned.versions(spark, path):
-        folder = versioned.version_path(path, version)
-        newest |= {name: f"{folder}/{name}" for name in versioned.folder_names(spark, folder) if name.startswith("id_block=")}
+    """The table with its partition column."""
     schema = StructType([*LOG_SCHEMA, StructField("id_block", LongType())])
-    if not newest:
+    parts = versioned.newest_parts(spark, path, "id_block")
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*newest.values()).select(*schema.names)
+    return spark.read.schema(schema).option("basePath", path).parquet(*parts).select(*schema.names)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:

@@ -32,15 +32,16 @@ def lay_out(df: DataFrame, group: list[str], order: list[str], partitions: int |
     return stored(df.repartitionByRange(*([partitions] if partitions else []), *keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id()))
 
 
-def running(laid: DataFrame, group: list[str], **columns: tuple[str, Column]) -> DataFrame:
+def running(laid: DataFrame, group: list[str], inclusive: bool = True, **columns: tuple[str, Column]) -> DataFrame:
     """``laid`` with one more column for each of ``columns``, given as (kind, expression).
 
-    Its value is the aggregate over the rows of the group up to this one.  ``laid`` comes from
+    Its value is the aggregate over the rows of the group up to this one, or, unless
+    ``inclusive``, over those before it (null for the first).  ``laid`` comes from
     ``lay_out`` with the same ``group``, whose nulls are values like any other; further columns
     may have been added since.  Null expressions don't count.
     """
     rows = laid.withColumn("_part", F.shiftright("_at", _PLACE_BITS))
-    upto = Window.partitionBy("_part", *group).orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy("_part", *group).orderBy("_at").rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     here = rows.withColumns({name: KINDS[kind][0](value).over(upto) for name, (kind, value) in columns.items()})
     # Only a partition's first and last group can be cut, so few rows per partition are left.
     totals = rows.groupBy("_part", *group).agg(*[KINDS[kind][0](value).alias(name) for name, (kind, value) in columns.items()])

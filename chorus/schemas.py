@@ -28,3 +28,14 @@ IMPORT_LINES_SCHEMA = T.StructType(
         T.StructField("line", T.StringType(), True),
     ]
 )
+
+# Messages as the chat server delivers them: a row can come again, and late.
+FEED_SCHEMA = T.StructType(
+    [
+        T.StructField("feed_id", T.LongType(), True),
+        T.StructField("sent_ms", T.LongType(), True),
+        T.StructField("sender", T.StringType(), True),
+        T.StructField("receiver", T.StringType(), True),
+        T.StructField("message", T.StringType(), True),
+    ]
+)

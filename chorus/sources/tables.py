@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chorus.schemas import DIRECTORY_SCHEMA, IMPORT_LINES_SCHEMA, LOG_SCHEMA
+from chorus.schemas import DIRECTORY_SCHEMA, FEED_SCHEMA, IMPORT_LINES_SCHEMA, LOG_SCHEMA
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
@@ -30,3 +30,8 @@ def group_directory(spark: SparkSession, folder: str) -> DataFrame:
 def import_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of earlier CSV exports of the log: file, line_no, line."""
     return read_table(spark, folder, "import_lines", IMPORT_LINES_SCHEMA)
+
+
+def message_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages with their time of sending: feed_id, sent_ms bigint, sender, receiver, message strings."""
+    return read_table(spark, folder, "message_feed", FEED_SCHEMA)

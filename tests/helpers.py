@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["message_log", "group_directory", "import_lines"]
+TABLES = ["message_log", "group_directory", "import_lines", "message_feed"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
