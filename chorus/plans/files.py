@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.operators import activity, erasure
+from chorus.operators import activity, erasure, pseudonyms
 from chorus.operators.merge import merge_into_keyed_table, read_keyed_table, write_keyed_table
 from chorus.session import new_path
 from chorus.sources import csv_files, export_records, import_lines as lines, partitioned, versioned
@@ -137,6 +137,18 @@ def erase_users_from_log(spark: SparkSession, folder: str, usernames: tuple[str,
     return versioned.read_current(spark, log_table)
 
 
+def pseudonymize_log(spark: SparkSession, folder: str, secret: str, out: str | None = None) -> DataFrame:
+    """Write copies of log and directory that hide who is who, and return the log copy read back.
+
+    The new folder ``out`` holds them as ``message_log.parquet`` and ``group_directory.parquet``, so all
+    jobs over the tables run on it too.  The secret is not written.
+    """
+    out = out or new_path(spark, "pseudonymized")
+    pseudonyms.pseudonymize_log(message_log(spark, folder), secret).write.parquet(f"{out}/message_log.parquet")
+    pseudonyms.pseudonymize_directory(group_directory(spark, folder), secret).write.parquet(f"{out}/group_directory.parquet")
+    return message_log(spark, out)
+
+
 RESTORE_LOG_FROM_EXPORTS_SQL = f"""
 WITH l AS (SELECT file, line_no, regexp_replace(line, '\\r$', '') AS t FROM import_lines),
 p AS (SELECT *, regexp_extract(t, '^([^,]*),([^,]*),([^,]*),([^,]*),(.*)$', ['a', 'b', 'c', 'd', 'e']) AS f,

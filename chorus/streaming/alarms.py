@@ -25,6 +25,11 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -
     return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def _by_time(rows: DataFrame) -> DataFrame:
+    """Ranges of time, so that a block is few files and yet a busy one is written by several tasks."""
+    return rows.repartitionByRange("block", "sent_ms")
+
+
 def _stored_blocks(spark: SparkSession, store: str, blocks: set[int]) -> DataFrame:
     there = blocks & set(versioned.numbered_folders(spark, store, "block="))
     return spark.read.schema(_STORED).option("basePath", store).parquet(*[f"{store}/block={b}" for b in sorted(there)])
@@ -46,13 +51,13 @@ def unanswered_message_alarms(stream: DataFrame, store: str, table: str, checkpo
         # One number per stretch of time, so this list stays short.
         arrived = {r["block"] for r in rows.select("block").distinct().collect()}
         if arrived:
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block", "batch").parquet(store)
+            _by_time(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block", "batch").parquet(store)
             judged = arrived | {b - 1 for b in arrived}
             messages = _stored_blocks(spark, store, judged | {b + 1 for b in judged}).drop("batch").distinct()
             left = unanswered_messages(messages, patience_ms).where(F.col("block").isin(judged)).select(*ALARM_COLUMNS, "block")
             # A row without a message keeps a block in this version when all its alarms are withdrawn.
             kept = spark.createDataFrame([(None, None, None, None, b) for b in judged], left.schema)
-            left.unionByName(kept).write.mode("overwrite").partitionBy("block").parquet(versioned.version_path(table, batch_id))
+            _by_time(left.unionByName(kept)).write.mode("overwrite").partitionBy("block").parquet(versioned.version_path(table, batch_id))
         rows.unpersist()
 
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
