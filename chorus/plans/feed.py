@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chorus.operators import breaks, conversations
+from chorus.operators import chain_letters as letters
 from chorus.sources.tables import group_directory, message_feed
 
 CONVERSATION_SESSIONS_SQL = """
@@ -30,3 +31,8 @@ def conversation_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def group_activity_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Periods between the days on which a group's message volume changed for good."""
     return breaks.group_activity_breaks(message_feed(spark, folder), group_directory(spark, folder))
+
+
+def chain_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Long passages that several users sent on, with the number of senders and the first time."""
+    return letters.chain_letters(message_feed(spark, folder))
