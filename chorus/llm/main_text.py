@@ -1,10 +1,10 @@
 """Extract the main text of web pages by composite text density.
 
 Every node of the page's tree gets a density: characters per tag, lowered where much of the
-text stands in links.  The node whose children's densities add up to most is kept whole; the
-least density on its path to the body is the threshold for the blocks beside that path.  A
-block below it is kept too unless links hold most of its text.  Menus, notices, adverts, comments and other furniture are recognised by
-tag, role or class and left out from the start.
+text stands in links.  The node whose children's densities add up to most is the main text; the
+least density on its path to the body is the threshold for the blocks beside that path.  Far
+below it, link lists, teasers, one-line boxes and notices go, while headings and short paragraphs stay.
+Menus, adverts, comments and other furniture that a tag, role or class names are left out from the start.
 """
 
 from __future__ import annotations
@@ -32,6 +32,16 @@ FURNITURE = set(
     "header menu modal nav navbar navigation newsletter notice notification pagination popup promo related reply replies share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Where these begin the name of a page's part, its header is the text's own, not the site's.
+TEXT_NAMES = set("article content entry page post story".split())
+# Far below the threshold, the blocks in these are judged one by one.
+CONTAINERS = set("center div main section td".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# What notices and adverts say of themselves.
+NOTICE = re.compile(
+    r"\s*(©|\(c\)|copyright\b|advertisement\b|sponsored\b|anzeige\b|werbung\b|publicité\b|publicidad\b)|\b(uses?|accept|reject|store) (\w+ )?cookies\b|\bcookie (policy|settings)\b",
+    re.IGNORECASE,
+)
 ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 
 
@@ -52,10 +62,14 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], inside_article: b
         return True
     if attributes.get("aria-hidden") == "true" or (attributes.get("role") or "").lower() in ROLES:
         return True
-    if tag in ("html", "body", "article", "main"):
+    if tag in ("html", "body", "main") or inside_article and tag in HEADINGS:
         return False
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split():
         parts = re.split(r"[^a-z]+", name)
+        if tag == "article" and parts[0] not in ("comment", "comments", "reply"):
+            continue
+        if parts[-1] == "header" and (inside_article or parts[0] in TEXT_NAMES):
+            continue
         if parts[0] in FURNITURE or parts[-1] in FURNITURE and parts[0] not in ("has", "no", "with", "without"):
             return True
     return False
@@ -141,28 +155,59 @@ def _measure(nodes: list[Node]) -> None:
         node.parent.density_sum += node.density
 
 
+def _text(node: Node) -> str:
+    words, todo = [], [node]
+    while todo:
+        item = todo.pop()
+        if isinstance(item, str):
+            words.append(item)
+        else:
+            todo += reversed(item.content)
+    return " ".join("".join(words).split())
+
+
+def _belongs(node: Node, beside: bool) -> bool:
+    """Whether a block of low density is part of the main text nevertheless."""
+    if node.tag == "article" or 2 * node.link_chars > node.chars or NOTICE.search(_text(node)):
+        return False
+    return not (beside and node.tag in ("div", "section"))
+
+
 def _main_parts(nodes: list[Node]) -> list[Node]:
     """The densest node and all blocks that belong to the main text with it, in page order.
 
-    If the densest node is in an article, the page's articles are the parts.
+    If the densest node is in an article, that article is kept whole, and outside the page's
+    ``main`` element only articles can belong to it.
     """
     best = max(nodes, key=lambda n: n.density_sum or n.density / 2)
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold, on_path = min(n.density for n in path), set(path)
-    parts, todo = [], [nodes[0]]
+    articles, mains = ([n for n in path if n.tag == tag] for tag in ("article", "main"))
+    core = articles[-1] if articles else best
+    parts, todo = [], [mains[-1] if mains else nodes[0]]
     while todo:
         node = todo.pop()
-        belongs = node.density >= threshold or 2 * node.link_chars <= node.chars
-        if node.tag in ("article", "main") and (belongs or node in on_path) if best.in_article else node is best or belongs and node not in on_path:
+        if node is core and node.tag not in ("html", "body", "main"):
             parts.append(node)
             continue
+        has_blocks = any(isinstance(c, Node) and c.is_block for c in node.content)
+        if node not in on_path:
+            eligible = node.tag == "article" or mains or not articles
+            # Larger nodes have somewhat higher densities at equal texts, so half the threshold is enough.
+            if eligible and node.density >= threshold / 2:
+                parts.append(node)
+                continue
+            if node.tag == "article" or not has_blocks or eligible and node.tag not in CONTAINERS:
+                if eligible and _belongs(node, node.parent is not core):
+                    parts.append(node)
+                continue
         inner: list[Node] = []
         for c in node.content:
             if isinstance(c, Node) and c.is_block:
                 inner.append(c)
-            elif not best.in_article and node.is_block:
+            elif node.is_block:
                 # Text and inline elements between two blocks are judged together.
                 if not inner or inner[-1].tag:
                     inner.append(Node("", node, False))
@@ -212,7 +257,8 @@ def main_texts(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = ("p
     """One row per page: the columns in ``keep`` and ``text``, empty if there is none.
 
     Null and empty pages give an empty text.  Broken markup is read as browsers read it where
-    end tags are missing; very deep nesting is no problem.
+    end tags are missing; very deep nesting is no problem.  Each row is judged by itself, so
+    repeated pages give repeated rows; columns that aren't in ``keep`` are left out.
     """
 
     def extract(*columns: list) -> dict[str, object]:
