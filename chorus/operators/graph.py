@@ -9,13 +9,15 @@ lineage stays short and a lost executor recomputes at most a few steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chorus.session import cut_lineage, stored
 
 # Iterations between checkpoints; analysis time grows with lineage depth, so keep it short.
 CHECKPOINT_EVERY = 2
+# Links of one user that stay together; the links of busier users are cut into slices.
+LINKS_TOGETHER = 100_000
 
 
 def _checkpointed(df: DataFrame, step: int) -> DataFrame:
@@ -24,14 +26,30 @@ def _checkpointed(df: DataFrame, step: int) -> DataFrame:
     return df
 
 
-def keyed_by(df: DataFrame, column: str) -> DataFrame:
-    """Hash-partition ``df`` on ``column`` once, for frames that iterations join on that key.
+def keyed_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Hash-partition ``df`` on ``columns`` once, for frames that iterations join on that key.
 
     Cached this way, an edge table keeps its partitioning across rounds, so a
     sort-merge join with the (vertex-sized) per-round table shuffles only that table.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, column)
+    return df.repartition(partitions, *columns)
+
+
+def _slices(together: int) -> Column:
+    """Into how many slices a user's links are cut, as an aggregate over them."""
+    return F.ceil(F.count(F.lit(1)) / together).cast("int").alias("slices")
+
+
+def _sliced(links: DataFrame) -> DataFrame:
+    """``links`` with their slice instead of ``slices``, partitioned so that a very busy user spans many tasks."""
+    part = F.pmod(F.xxhash64("dst"), F.col("slices")).cast("int")
+    return keyed_by(links.withColumn("slice", part).drop("slices"), "src", "slice")
+
+
+def _at_slices(users: DataFrame) -> DataFrame:
+    """One row for each slice of a user's links, none for users without links."""
+    return users.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
 
 
 def weighted_edges(log: DataFrame) -> DataFrame:
@@ -156,7 +174,9 @@ def contact_clustering(log: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(log: DataFrame, damping: float = 0.85, tol: float | None = None, max_iter: int | None = None) -> DataFrame:
+def pagerank(
+    log: DataFrame, damping: float = 0.85, tol: float | None = None, max_iter: int | None = None, together: int = LINKS_TOGETHER
+) -> DataFrame:
     """[username, rank]: weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
     Iterates until the L1 change of the rank vector is below ``tol`` (by default small
@@ -164,11 +184,11 @@ def pagerank(log: DataFrame, damping: float = 0.85, tol: float | None = None, ma
     """
     spark = log.sparkSession
     edges = weighted_edges(log).where(F.col("src") != F.col("dst"))
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    links = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
-    links = keyed_by(links, "src").persist()
+    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"), _slices(together))
+    links = edges.join(out_w, "src").select("src", "slices", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
+    links = _sliced(links).persist()
     verts = vertices(log).join(out_w.withColumnRenamed("src", "id"), "id", "left").select(
-        "id", F.col("out_weight").isNull().alias("dangling")
+        "id", F.col("out_weight").isNull().alias("dangling"), "slices"
     ).persist()
     n = verts.count()
     if n == 0:
@@ -177,18 +197,18 @@ def pagerank(log: DataFrame, damping: float = 0.85, tol: float | None = None, ma
     # with L1 change delta the remaining L1 error is at most delta * d / (1 - d); every
     # rank is at least (1 - d) / N.  This tolerance keeps every rank within 0.5%.
     tol = tol if tol is not None else 0.005 * (1 - damping) ** 2 / (damping * n)
-    ranks = verts.select("id", "dangling", F.lit(1.0 / n).alias("rank"))
+    ranks = verts.select("id", "dangling", "slices", F.lit(1.0 / n).alias("rank"))
     cached = None
     dangling = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))).first()[0] or 0.0
     step = 0
     while True:
         step += 1
-        contrib = links.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(
+        contrib = links.join(_at_slices(ranks.select(F.col("id").alias("src"), "slices", "rank")), ["src", "slice"]).groupBy(
             F.col("dst").alias("id")
         ).agg(F.sum(F.col("rank") * F.col("share")).alias("incoming"))
         base = (1 - damping) / n + damping * dangling / n
         new = ranks.join(contrib, "id", "left").select(
-            "id", "dangling",
+            "id", "dangling", "slices",
             (F.lit(base) + damping * F.coalesce("incoming", F.lit(0.0))).alias("rank"),
             F.abs(F.lit(base) + damping * F.coalesce("incoming", F.lit(0.0)) - F.col("rank")).alias("delta"),
         ).persist()
@@ -209,31 +229,35 @@ def pagerank(log: DataFrame, damping: float = 0.85, tol: float | None = None, ma
     return result
 
 
-def reachability(log: DataFrame, source: str) -> DataFrame:
+def reachability(log: DataFrame, source: str, together: int = LINKS_TOGETHER) -> DataFrame:
     """[username, hops]: least number of messages hops from ``source`` along sender-to-receiver edges."""
     spark = log.sparkSession
-    edges = keyed_by(weighted_edges(log).select("src", "dst"), "src").persist()
+    pairs = weighted_edges(log).select("src", "dst")
+    slices = pairs.groupBy("src").agg(_slices(together))
+    # Each link also tells how its receiver's links are sliced, for the next hop.
+    onward = slices.select(F.col("src").alias("dst"), F.col("slices").alias("onward"))
+    edges = _sliced(pairs.join(slices, "src").join(onward, "dst", "left")).persist()
     visited = spark.createDataFrame([(source, 0)], "username string, hops int")
-    frontier = visited.select(F.col("username").alias("src"))
+    frontier = slices.where(F.col("src") == source)
     cached = []
     hops = 0
     while True:
         hops += 1
-        reached = frontier.join(edges, "src").select(F.col("dst").alias("username")).distinct()
+        reached = _at_slices(frontier).join(edges, ["src", "slice"]).select(F.col("dst").alias("username"), F.col("onward").alias("slices")).distinct()
         new = reached.join(visited.select("username"), "username", "left_anti").persist()
         if new.limit(1).count() == 0:
             new.unpersist()
             break
         cached.append(new)
         visited = _checkpointed(visited.unionByName(new.select("username", F.lit(hops).alias("hops"))), hops)
-        frontier = new.select(F.col("username").alias("src"))
+        frontier = new.select(F.col("username").alias("src"), "slices")
     visited = cut_lineage(visited)
     for df in [edges, *cached]:
         df.unpersist()
     return visited
 
 
-def label_propagation(log: DataFrame, seed: int = 1) -> DataFrame:
+def label_propagation(log: DataFrame, seed: int = 1, together: int = LINKS_TOGETHER) -> DataFrame:
     """[username, community]: labels spread between correspondents until nobody would change theirs.
 
     A user prefers the label that weighs most among their correspondents, the smallest of
@@ -244,23 +268,25 @@ def label_propagation(log: DataFrame, seed: int = 1) -> DataFrame:
     """
     e = weighted_edges(log).where(F.col("src") != F.col("dst"))
     both = e.select("src", "dst", "weight").union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
-    edges = keyed_by(both.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "src").persist()
-    labels = stored(vertices(log).select("id", F.col("id").alias("label")))
+    links = both.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    slices = links.groupBy("src").agg(_slices(together))
+    edges = _sliced(links.join(slices, "src")).persist()
+    labels = stored(vertices(log).join(slices.withColumnRenamed("src", "id"), "id", "left").select("id", "slices", F.col("id").alias("label")))
     step = 0
     while True:
         step += 1
-        weights = edges.join(labels.select(F.col("id").alias("src"), "label"), "src").groupBy(F.col("dst").alias("id"), "label").agg(
+        weights = edges.join(_at_slices(labels.withColumnRenamed("id", "src")), ["src", "slice"]).groupBy(F.col("dst").alias("id"), "label").agg(
             F.sum("weight").alias("w")
         )
-        votes = labels.withColumnRenamed("label", "own").join(weights, "id", "left").groupBy("id", "own").agg(
+        votes = labels.withColumnRenamed("label", "own").join(weights, "id", "left").groupBy("id", "slices", "own").agg(
             F.min(F.struct((-F.col("w")).alias("nw"), "label")).alias("best"),
             F.coalesce(F.max(F.when(F.col("label") == F.col("own"), F.col("w"))), F.lit(0)).alias("own_w"),
         )
         gain = -F.col("best.nw") - F.col("own_w")
         wants = F.coalesce((gain > 0) | ((gain == 0) & (F.col("best.label") < F.col("own"))), F.lit(False))
         turn = F.pmod(F.xxhash64("id", F.lit(seed), F.lit(step)), F.lit(2)) == 0
-        updated = stored(votes.select("id", F.when(wants & turn, F.col("best.label")).otherwise(F.col("own")).alias("label"), wants.alias("wants")))
-        labels = updated.select("id", "label")
+        updated = stored(votes.select("id", "slices", F.when(wants & turn, F.col("best.label")).otherwise(F.col("own")).alias("label"), wants.alias("wants")))
+        labels = updated.drop("wants")
         if updated.where("wants").isEmpty():
             break
     edges.unpersist()
