@@ -205,6 +205,7 @@ def scan_licenses(
     [start, end, label, share], by start; positions count words from 0, ends are exclusive,
     and ``share`` is the covered part of the template.  Whole licence texts and licence names
     are templates too, in addition to ``templates``.  Null and empty texts have neither.
+    Repeated rows give repeated rows, and further columns are left out.
     """
     automaton = build_automaton(phrases, templates)
     labels, names = list(phrases.values()), list(templates)

@@ -19,6 +19,8 @@ from chorus.llm.words import map_batches, text_bytes
 WIDTH, FILTERS, CHUNK = 5, 12, 512
 # Labelled rows the network is fitted on, at most about so many, and passes over them.
 TRAINING_ROWS, PASSES = 2_000, 8
+# Bytes of the longest text the network is fitted on, which bounds what the fit holds in memory.
+LONGEST = 250_000
 
 
 @dataclass
@@ -101,10 +103,13 @@ def train(texts: list[bytes], labels: list[int], passes: int = PASSES, seed: int
 
 def fit_quality(
     documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
+    longest: int = LONGEST,
 ) -> ByteNetwork:
     """Fit on about ``rows`` labelled documents at most, half of each label as far as there are so many.
 
-    Rows are chosen by a hash of their id; rows without a label are left out.
+    Rows are chosen by a hash of their id.  Rows without a label and texts of more than
+    ``longest`` bytes are left out, repeated rows count as often as they occur, and further
+    columns play no part, whatever their names.
     """
     labels = labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label")).dropna()
     counts = {r["_label"]: r["count"] for r in labels.groupBy("_label").count().collect()}
@@ -113,13 +118,17 @@ def fit_quality(
         share = F.when(F.col("_label") == value, min(1.0, rows / len(counts) / n)).otherwise(share)
     chosen = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_003)) < share * 1_000_003)
     # At most about ``rows`` short rows, so the broadcast has a fixed bound.
-    sample = documents.join(F.broadcast(chosen), documents[doc_id] == F.col("_id")).select("_id", "_label", text_bytes(text).alias("text"))
+    texts = documents.select(F.col(doc_id).alias("_id"), text_bytes(text).alias("text"))
+    sample = texts.join(F.broadcast(chosen), "_id").where(F.coalesce(F.length("text"), F.lit(0)) <= longest).select("_id", "_label", "text")
     table = sample.toArrow().sort_by("_id").to_pydict()
     return train([t or b"" for t in table["text"]], table["_label"])
 
 
 def score_quality(documents: DataFrame, network: ByteNetwork, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: [doc_id, score], the chance of good quality; a null text counts as empty."""
+    """One row per document: [doc_id, score], the chance of good quality; a null text counts as empty.
+
+    Repeated rows give repeated rows, and further columns are left out.
+    """
     kind = documents.schema[doc_id].dataType.simpleString()
     return map_batches(
         documents.select(doc_id, text_bytes(text)), lambda ids, texts: {"doc_id": ids, "score": [network.score(t) for t in texts]},

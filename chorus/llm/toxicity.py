@@ -83,14 +83,16 @@ def fit_severity(
 
     ``labels`` holds ``doc_id`` and a grade from 0 (clean) up; rows without a grade are left
     out.  The model has a threshold per grade above 0, so labels that only tell 0 from 1
-    give one.  Without rows of both kinds the model calls every text clean.
+    give one.  Without rows of both kinds the model calls every text clean.  Repeated texts of
+    one grade count once, and further columns play no part, whatever their names.
     """
     labels = labels.select(F.col(doc_id).alias("_id"), F.col(grade).cast("int").alias("_grade")).dropna()
     share = min(1.0, rows / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_003)) < F.lit(int(share * 1_000_003)))
     # At most about ``rows`` short rows, so the broadcast has a fixed bound.  Copies of one
     # text would make all its words look telling.
-    training = documents.join(F.broadcast(chosen), documents[doc_id] == F.col("_id")).select("_grade", text_bytes(text)).distinct()
+    texts = documents.select(F.col(doc_id).alias("_id"), text_bytes(text).alias("text"))
+    training = texts.join(F.broadcast(chosen), "_id").select("_grade", "text").distinct()
 
     def count(grades: list, texts: list) -> dict[str, object]:
         seen = {True: Counter(), False: Counter()}
@@ -125,6 +127,7 @@ def grade_texts(documents: DataFrame, model: SeverityModel, doc_id: str = "doc_i
 
     ``severity`` is the expected grade, ``grade`` the highest that is likelier reached than
     not, and ``toxic`` means a grade above 0.  A null or empty text has no features.
+    Repeated rows give repeated rows, and further columns are left out.
     """
 
     def grade(ids: list, texts: list) -> dict[str, object]:

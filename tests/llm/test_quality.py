@@ -23,7 +23,8 @@ def corpus(n, seed):
 def test_held_out_accuracy(spark):
     texts, labels = corpus(400, 1)
     table = spark.createDataFrame([*enumerate(labels), (3, None)], "doc_id long, quality int")
-    network = quality.fit_quality(documents(spark, texts), table)
+    clashing = documents(spark, texts).selectExpr("*", "'x' AS _id", "'y' AS _label", "'z' AS quality")
+    network = quality.fit_quality(clashing, table)
     fresh, truth = corpus(200, 2)
     rows = quality.score_quality(documents(spark, [*fresh, None, "", "a" * 300_000 + " x$$# y$$#"]), network).orderBy("doc_id").collect()
     scores = [r.score for r in rows]
@@ -43,6 +44,13 @@ def test_chunks_cover_the_whole_text():
         assert pooled.max() == 5 and where[pooled[:, 0].argmax(), 0] == at
 
 
+def test_very_long_texts_are_not_learned_from(spark):
+    table = spark.createDataFrame([(0, 1), (1, 0), (2, 0)], "doc_id long, quality int")
+    fit = lambda *texts: quality.fit_quality(documents(spark, texts), table, longest=20)
+    short, long = fit("good text", "$$$"), fit("good text", "$$$", "x" * 21)
+    assert (short.filters == long.filters).all() and (short.filters != fit("good text", "$$$", "x" * 20).filters).any()
+
+
 def test_no_labels(spark):
     docs = documents(spark, ["a", None])
     network = quality.fit_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))

@@ -38,7 +38,7 @@ def test_grades_of_texts_not_seen_in_training(spark):
 def test_two_grades_odd_texts_and_empty_tables(spark):
     docs, grades = corpus(spark, 3)
     labels = spark.createDataFrame([(i, min(g, 1)) for i, g in enumerate(grades)], "doc_id long, toxic int")
-    model = toxicity.fit_severity(docs, labels)
+    model = toxicity.fit_severity(docs.selectExpr("*", "'x' AS _id", "'y' AS _grade", "'z' AS toxic"), labels)
     odd = documents(spark, [None, "", "grobnik", "w1 " * 100_000 + "snarfle", (None, "w2"), (None, "w2")])
     assert sorted((r.doc_id or -1, r.toxic) for r in toxicity.grade_texts(odd, model).collect()) == [
         (-1, False), (-1, False), (-1, False), (1, False), (2, True), (3, True)
