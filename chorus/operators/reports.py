@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chorus.functions import calendar_date, ratio_half_up, week_start
 from chorus.operators.activity import count_by_sender, group_order, member_message_counts, sort_by_group
 from chorus.operators.ranking import dense_rank_desc
-from chorus.session import cut_lineage
+from chorus.session import cut_lineage, dealt_by_rows
 
 
 def memberships(directory: DataFrame) -> DataFrame:
@@ -383,13 +383,11 @@ def sender_streaks(log: DataFrame, directory: DataFrame) -> DataFrame:
     one row per calendar day, however many messages the member wrote.  The earliest
     of equally long runs is reported.
     """
-    days = (
-        log.select("sender", calendar_date("date").alias("day"))
-        .where(F.col("day").isNotNull() & F.col("sender").isNotNull())
-        .distinct()
-    )
+    rows = log.count()
+    sent = log.select("sender", calendar_date("date").alias("day")).where(F.col("day").isNotNull() & F.col("sender").isNotNull())
+    days = dealt_by_rows(sent, rows, "sender", "day").distinct()
     usernames = directory.select(F.col("username").alias("sender")).where(F.col("sender").isNotNull()).distinct()
-    days = days.join(usernames, "sender", "left_semi")
+    days = dealt_by_rows(days, rows, "sender").join(usernames, "sender", "left_semi")
     ranked = days.withColumn("k", F.row_number().over(Window.partitionBy("sender").orderBy("day")))
     runs = ranked.groupBy("sender", F.date_sub("day", F.col("k")).alias("island")).agg(
         F.count(F.lit(1)).alias("length"), F.min("day").alias("start")

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from chorus import session
 
 
@@ -32,3 +34,11 @@ def test_shuffles_are_sized_from_the_input_files(spark, tmp_path, monkeypatch):
     found = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found == "10"
+
+
+def test_parts_hold_a_bounded_number_of_rows_however_small_they_are(spark):
+    rows = 20_000
+    dealt = session.dealt_by_rows(spark.range(rows).select((F.col("id") % 5_000).alias("key")), rows, "key", together=500)
+    parts = dealt.groupBy("key").agg(F.count(F.lit(1)).alias("n")).groupBy(F.spark_partition_id()).agg(F.sum("n").alias("n")).collect()
+    assert sum(p["n"] for p in parts) == rows
+    assert max(p["n"] for p in parts) <= 2 * 500
