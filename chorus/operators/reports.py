@@ -250,10 +250,11 @@ def message_length_by_group(log: DataFrame, directory: DataFrame) -> DataFrame:
 
 def member_activity_span(log: DataFrame, directory: DataFrame) -> DataFrame:
     """For each directory member who sent: messages, first and last valid day, active days."""
-    per_day = log.select("sender", calendar_date("date").alias("day")).groupBy("sender", "day").agg(
+    rows = log.count()
+    per_day = dealt_by_rows(log.select("sender", calendar_date("date").alias("day")), rows, "sender", "day").groupBy("sender", "day").agg(
         F.count(F.lit(1)).alias("n")
     )
-    per_sender = per_day.groupBy("sender").agg(
+    per_sender = dealt_by_rows(per_day, rows, "sender").groupBy("sender").agg(
         F.sum("n").alias("messages"),
         F.min("day").alias("first_date"),
         F.max("day").alias("last_date"),
