@@ -472,19 +472,18 @@ def cross_group_bridges(log: DataFrame, directory: DataFrame) -> DataFrame:
     Correspondents are users exchanged messages with in either direction (oneself
     excluded); a correspondent counts toward every group they belong to.
     """
-    pairs = (
-        log.select("sender", "receiver")
-        .where(F.col("sender").isNotNull() & F.col("receiver").isNotNull() & (F.col("sender") != F.col("receiver")))
-        .distinct()
-    )
-    both = pairs.select(F.col("sender").alias("u"), F.col("receiver").alias("v")).union(
+    links = 2 * log.count()
+    pairs = log.where(F.col("sender") != F.col("receiver"))
+    either = pairs.select(F.col("sender").alias("u"), F.col("receiver").alias("v")).union(
         pairs.select(F.col("receiver").alias("u"), F.col("sender").alias("v"))
-    ).distinct()
+    )
+    both = dealt_by_rows(either, links, "u", "v").distinct()
     partners = both.groupBy("u").agg(F.count(F.lit(1)).alias("correspondents"))
     member_groups = directory.select(F.col("username").alias("v"), "group").where(
         F.col("v").isNotNull() & F.col("group").isNotNull()
     ).distinct()
-    reached = both.join(member_groups, "v").select("u", "group").distinct().groupBy("u").agg(
+    met = dealt_by_rows(both, links, "v").join(member_groups, "v").select("u", "group")
+    reached = dealt_by_rows(met, links, "u", "group").distinct().groupBy("u").agg(
         F.count(F.lit(1)).alias("groups_reached")
     )
     return partners.join(reached, "u", "left").select(
