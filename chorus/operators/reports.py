@@ -602,7 +602,10 @@ def group_keywords(log: DataFrame, directory: DataFrame, top: int = 10) -> DataF
     words = F.array_distinct(F.transform(F.split("message", r"[^\p{L}\p{Nd}]+"), F.lower))
     # The empty word stands for the message itself, so one pass counts words and messages.
     found = F.array_union(F.coalesce(words, F.array().cast("array<string>")), F.array(F.lit("")))
-    per_sender = log.select("sender", F.explode(found).alias("word")).groupBy("sender", "word").agg(F.count(F.lit(1)).alias("k"))
+    # Most words of a sender occur once, so a task counts about as many as it reads; whole rows
+    # are dealt out, which spreads a busy sender too.
+    messages = dealt_by_rows(log.select("sender", "message", F.xxhash64(*log.columns).alias("row")), log.count(), "row")
+    per_sender = messages.select("sender", F.explode(found).alias("word")).groupBy("sender", "word").agg(F.count(F.lit(1)).alias("k"))
     per_sender = cut_lineage(per_sender)
     overall = per_sender.groupBy("word").agg(F.sum("k").alias("all_k"))
     inside = cut_lineage(
