@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.functions import calendar_date
-from chorus.operators.graph import vertices, weighted_edges
+from chorus.operators.graph import vertices
 from chorus.operators.reports import memberships
-from chorus.session import cut_lineage
+from chorus.session import cut_lineage, dealt_by_rows
 
 
 def _holdout(username, share: float, seed: int):
@@ -32,11 +32,12 @@ def candidate_groups(log: DataFrame, known: DataFrame) -> DataFrame:
     group's part of the user's messages with known members, ``lift`` the log of that share
     against the group's part of all such messages, ``size`` the log of its part of members.
     """
-    e = weighted_edges(log).where(F.col("src") != F.col("dst"))
-    both = e.select(F.col("src").alias("username"), F.col("dst").alias("v"), "weight").union(
-        e.select(F.col("dst").alias("username"), F.col("src").alias("v"), "weight")
-    )
-    pairs = both.join(known.withColumnRenamed("username", "v"), "v").groupBy("username", "group").agg(F.sum("weight").alias("w"))
+    rows = log.count()
+    known_ends = log.select(F.col("sender").alias("src"), F.col("receiver").alias("dst")).where("src <> dst")
+    links = dealt_by_rows(known_ends, rows, "src", "dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    both = links.select("weight", F.inline(F.expr("array(struct(src AS username, dst AS v), struct(dst AS username, src AS v))")))
+    met = both.join(known.withColumnRenamed("username", "v"), "v").select("username", "group", "weight")
+    pairs = dealt_by_rows(met, 2 * rows, "username").groupBy("username", "group").agg(F.sum("weight").alias("w"))
     pairs = cut_lineage(pairs)
     users = pairs.groupBy("username").agg(F.sum("w").alias("user_w"))
     groups = pairs.groupBy("group").agg(F.sum("w").alias("group_w")).join(known.groupBy("group").agg(F.count(F.lit(1)).alias("members")), "group")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chorus.operators import reports
+from chorus.operators import models, reports
 from chorus.session import dealt_by_rows
 
 MESSAGES = 3_000
@@ -19,7 +19,8 @@ def parts(monkeypatch):
         largest.append(dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
         return dealt
 
-    monkeypatch.setattr(reports, "dealt_by_rows", deal)
+    for module in (models, reports):
+        monkeypatch.setattr(module, "dealt_by_rows", deal)
     return largest
 
 
@@ -37,3 +38,10 @@ def test_words_are_counted_in_bounded_parts(spark, log, parts):
     found = reports.group_keywords(log, directory).collect()
     assert [(r["word"], r["messages"]) for r in found] == [("good", MESSAGES // 2)]
     assert parts and max(parts) <= 2 * 200
+
+
+def test_correspondents_are_counted_in_bounded_parts(spark, log, parts):
+    known = spark.range(1000).select(F.concat(F.lit("r"), "id").alias("username"), F.concat(F.lit("g"), F.col("id") % 4).alias("group"))
+    found = models.candidate_groups(log, known).where("username = 'busy'").select("group", "share").collect()
+    assert sorted(map(tuple, found)) == [("g0", 0.5), ("g2", 0.5)]
+    assert parts and parts[0] <= 2 * 200
