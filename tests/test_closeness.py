@@ -1,7 +1,7 @@
 import random
 from collections import defaultdict
 
-from chorus.operators.closeness import user_closeness
+from chorus.operators.closeness import closeness_by_sample, user_closeness
 from chorus.sources.tables import message_log
 
 SCHEMA = "sender string, receiver string"
@@ -46,3 +46,23 @@ def test_estimates_against_searching_from_each_user(spark):
 def test_estimates_on_the_log(spark, sf001):
     log = message_log(spark, sf001).select("sender", "receiver")
     assert_close(user_closeness(log).collect(), exact({tuple(r) for r in log.collect()}))
+
+
+def ring(rng, name, users):
+    """Everybody writes to the next and to three others, so everybody reaches everybody."""
+    return [(name(i), name(j % users)) for i in range(users) for j in (i + 1, *(rng.randrange(users) for _ in range(3)))]
+
+
+def test_small_components_are_exact(spark):
+    log = ring(random.Random(7), lambda i: f"u{i}", 400) + [("guest", "u0")]
+    want = exact(log)
+    found = user_closeness(spark.createDataFrame(log, SCHEMA)).collect()
+    assert {r.username: (r.reached, round(r.closeness, 6)) for r in found} == {u: (n, round(c, 6)) for u, (n, c) in want.items()}
+
+
+def test_a_sample_is_enough_where_users_reach_most_of_a_component(spark):
+    log = ring(random.Random(8), lambda i: i, 1500) + [(2000, 2001), (2001, 0), (1, 2002)]
+    found = closeness_by_sample(spark.createDataFrame(log, "src long, dst long").where("src <> dst").distinct()).collect()
+    assert len(found) == 1502 and all(r.enough for r in found)
+    want = exact(log)
+    assert_close([(r.id, r.reached, r.closeness) for r in found], {u: want[u] for u in want if u != 2002})
